@@ -227,3 +227,22 @@ def order_completion(repair_order: DataFrame, work_order: DataFrame) -> DataFram
                     qc.alias("qc_staff_id"),
                     F.when(F.col("complete") & qc.isNotNull(), F.lit("to_review"))
                     .otherwise(F.lit("in_progress")).alias("new_state"))
+
+
+def depot_operation_types(repair_order: DataFrame, picking_type: DataFrame) -> DataFrame:
+    """Each order's depot repair-issue and repair-return operation types (lowest id of each).
+
+    ``picking_type`` rows are (id, warehouse_id, repair, return_repair,
+    src_usage, dest_usage): issues move stock from internal to production,
+    returns from production back to internal.
+    """
+    issue = (F.col("repair") & (F.col("src_usage") == "internal")
+             & (F.col("dest_usage") == "production"))
+    ret = (F.col("return_repair") & (F.col("src_usage") == "production")
+           & (F.col("dest_usage") == "internal"))
+    per_depot = picking_type.groupBy("warehouse_id").agg(
+        F.min(F.when(issue, F.col("id"))).alias("repair_operation_id"),
+        F.min(F.when(ret, F.col("id"))).alias("return_operation_id"))
+    return repair_order.select(F.col("id").alias("order_id"), "warehouse_id").join(
+        per_depot, "warehouse_id", "left").select("order_id", "warehouse_id", "repair_operation_id",
+                                                  "return_operation_id")
