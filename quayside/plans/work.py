@@ -76,3 +76,17 @@ def order_completion(spark: SparkSession, base: str) -> DataFrame:
     """In-progress orders whose work is complete."""
     return wk.order_completion(read_table(spark, base, "repair_order"),
                                read_table(spark, base, "work_order"))
+
+
+def repair_hours_model(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted repair hours of held-out finished work orders (ids divisible by 5).
+
+    The model learns from the other finished work orders.
+    """
+    from pyspark.sql import functions as F
+    from quayside.operators import learning
+    examples = learning.hour_examples(read_table(spark, base, "work_order"),
+                                      read_table(spark, base, "repair_order"))
+    held_out = (F.col("work_order_id") % 5) == 0
+    model = learning.fit_hours_model(examples.where(~held_out))
+    return learning.predict_hours(model, examples.where(held_out))
