@@ -19,20 +19,35 @@ ESTIMATE_COLUMNS = ("damage_id", "order_id", "tariff_line_id", "quantity", "repa
                     "sts", "material_price", "tax_ids")
 
 
-def tariff_line_keys(tariff_line: DataFrame, repair_code: DataFrame) -> DataFrame:
-    """(line_id, tariff_id, quantity, combined_code) of every tariff line."""
+#: Tariff-line values an estimate line copies from its matched line.
+PRICE_COLUMNS = ("repair_code", "sts", "material_price", "tax_ids")
+
+
+def tariff_line_keys(tariff_line: DataFrame, repair_code: DataFrame,
+                     carry: tuple = ()) -> DataFrame:
+    """(line_id, tariff_id, quantity, combined_code, *carry) of every tariff line."""
     coded = attach_codes(tariff_line.select("id", "tariff_id", "component_id", "location_id",
                                             "damage_type_id", "repair_type_id", "length",
-                                            "width", "quantity"), repair_code)
+                                            "width", "quantity", *carry), repair_code)
     return coded.select(F.col("id").alias("line_id"), "tariff_id", "quantity",
-                        tariff_line_code().alias("combined_code"))
+                        tariff_line_code().alias("combined_code"), *carry)
 
 
-def first_line_per_key(tariff_line: DataFrame, repair_code: DataFrame) -> DataFrame:
-    """The lowest tariff line id of each (tariff, quantity, combined code)."""
-    return (tariff_line_keys(tariff_line, repair_code)
-            .groupBy("tariff_id", "quantity", "combined_code")
-            .agg(F.min("line_id").alias("tariff_line_id")))
+def first_line_per_key(tariff_line: DataFrame, repair_code: DataFrame,
+                       carry: tuple = ()) -> DataFrame:
+    """The lowest tariff line id of each (tariff, quantity, combined code), with its values.
+
+    The values travel through the aggregation as a struct ordered by id, so the
+    tariff lines are shuffled once, by their key, and the key-partitioned result
+    feeds the join with the damage lines without another exchange.
+    """
+    keys = tariff_line_keys(tariff_line, repair_code, carry)
+    k = ("tariff_id", "quantity", "combined_code")
+    if not carry:
+        return keys.groupBy(*k).agg(F.min("line_id").alias("tariff_line_id"))
+    first = keys.groupBy(*k).agg(F.min(F.struct("line_id", *carry)).alias("f"))
+    return first.select(*k, F.col("f.line_id").alias("tariff_line_id"),
+                        *[F.col(f"f.{c}").alias(c) for c in carry])
 
 
 def damage_keys(repair_order: DataFrame, damage: DataFrame, repair_code: DataFrame) -> DataFrame:
@@ -50,20 +65,20 @@ def damage_keys(repair_order: DataFrame, damage: DataFrame, repair_code: DataFra
                         damage_match_code().alias("combined_code"))
 
 
-def _match(keys: DataFrame, firsts: DataFrame) -> DataFrame:
+def _match(keys: DataFrame, firsts: DataFrame, carry: tuple = ()) -> DataFrame:
     return keys.join(
         firsts,
         (keys.tariff_id == firsts.tariff_id) & (keys.match_quantity == firsts.quantity)
         & (keys.combined_code == firsts.combined_code),
         "left",
-    ).select(keys["*"], firsts["tariff_line_id"])
+    ).select(keys["*"], firsts["tariff_line_id"], *[firsts[c] for c in carry])
 
 
 def matched_damage(repair_order: DataFrame, damage: DataFrame, tariff_line: DataFrame,
-                   repair_code: DataFrame) -> DataFrame:
-    """Every damage line of an order with a tariff and its matched line id (null if none)."""
+                   repair_code: DataFrame, carry: tuple = PRICE_COLUMNS) -> DataFrame:
+    """Every damage line of an order with a tariff, its matched line id (null if none) and values."""
     return _match(damage_keys(repair_order, damage, repair_code),
-                  first_line_per_key(tariff_line, repair_code))
+                  first_line_per_key(tariff_line, repair_code, carry), carry)
 
 
 def damage_tariff_match(repair_order: DataFrame, damage: DataFrame, tariff_line: DataFrame,
@@ -71,10 +86,7 @@ def damage_tariff_match(repair_order: DataFrame, damage: DataFrame, tariff_line:
     """Fresh estimate lines: each priced damage line with its tariff line's values."""
     m = matched if matched is not None else matched_damage(repair_order, damage, tariff_line,
                                                            repair_code)
-    lines = tariff_line.select(F.col("id").alias("tariff_line_id"), "repair_code", "sts",
-                               "material_price", "tax_ids")
     return (m.where(F.col("tariff_line_id").isNotNull())
-            .join(lines, "tariff_line_id")
             .select("damage_id", "order_id", "tariff_line_id", F.col("quantity").cast("int"),
                     "repair_code", "sts", "material_price", "tax_ids"))
 
@@ -83,7 +95,7 @@ def unpriced_damage(repair_order: DataFrame, damage: DataFrame, tariff_line: Dat
                     repair_code: DataFrame, matched: DataFrame | None = None) -> DataFrame:
     """Damage lines of orders with a tariff that find no tariff line."""
     m = matched if matched is not None else matched_damage(repair_order, damage, tariff_line,
-                                                           repair_code)
+                                                           repair_code, carry=())
     return (m.where(F.col("tariff_line_id").isNull())
             .select("damage_id", "order_id", "combined_code", F.col("quantity").cast("int")))
 
@@ -204,11 +216,11 @@ def order_estimation(repair_order: DataFrame, damage: DataFrame, tariff_line: Da
 def estimate_refresh(estimate: DataFrame, damage: DataFrame, repair_order: DataFrame,
                      tariff_line: DataFrame, tariff: DataFrame, repair_code: DataFrame) -> DataFrame:
     """Re-match stored estimate lines against today's tariff, keeping approval."""
-    fresh = damage_tariff_match(repair_order, damage, tariff_line, repair_code)
-    rates = (tariff_line.select(F.col("id").alias("tariff_line_id"), "tariff_id")
-             .join(tariff.select(F.col("id").alias("tariff_id"), "sts_value"), "tariff_id")
-             .select("tariff_line_id", "sts_value"))
-    fresh = fresh.join(rates, "tariff_line_id", "left").select(
+    # The matched line belongs to the order's tariff, so its STS value comes from there.
+    fresh = matched_damage(repair_order, damage, tariff_line, repair_code).where(
+        F.col("tariff_line_id").isNotNull())
+    rates = tariff.select(F.col("id").alias("tariff_id"), "sts_value")
+    fresh = fresh.join(rates, "tariff_id", "left").select(
         "damage_id",
         F.col("tariff_line_id").alias("n_line"), F.col("quantity").alias("n_qty"),
         F.col("repair_code").alias("n_code"), F.col("sts").alias("n_sts"),
@@ -270,7 +282,7 @@ def line_numbering(damage: DataFrame) -> DataFrame:
 def tariff_coverage(repair_order: DataFrame, damage: DataFrame, tariff_line: DataFrame,
                     repair_code: DataFrame) -> DataFrame:
     """Per tariff: damage lines of its orders, how many find a price and how many do not."""
-    m = matched_damage(repair_order, damage, tariff_line, repair_code)
+    m = matched_damage(repair_order, damage, tariff_line, repair_code, carry=())
     return (m.groupBy("tariff_id")
             .agg(F.count(F.lit(1)).alias("damage_lines"),
                  F.count("tariff_line_id").alias("priced_lines"))
