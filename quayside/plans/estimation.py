@@ -71,3 +71,22 @@ def tariff_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per tariff, damage lines of its orders that find a price and that do not."""
     ro, dmg, tl, rc = _t(spark, base, "repair_order", "damage", "tariff_line", "repair_code")
     return est.tariff_coverage(ro, dmg, tl, rc)
+
+
+def publish_order_estimation(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write fresh estimate lines (new ids), the unpriced damage list and order totals together.
+
+    A fresh line's id is the highest stored estimate id plus its damage id, so ids are
+    new, unique and the same on a rerun, which the run key turns into a no-op.
+    """
+    from pyspark.sql import functions as F
+    from quayside.plans.publish import publish, read_published, run_key
+    ro, dmg, tl, tariff, rc, e = _t(spark, base, "repair_order", "damage", "tariff_line", "tariff",
+                                    "repair_code", "estimate")
+    out = est.order_estimation(ro, dmg, tl, tariff, rc)
+    top = e.agg(F.max("id")).scalar()
+    lines = out["lines"].select((top + F.col("damage_id")).alias("id"), "*")
+    key = run_key("order_estimation", base)
+    publish(spark, out_dir, key, {"estimate": lines, "unpriced_damage": out["unpriced"],
+                                  "order_totals": out["summary"]})
+    return read_published(spark, out_dir, "order_totals").where(F.col("run") == key)
