@@ -119,11 +119,10 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
 
     allr = ctl.unionByName(hd1).unionByName(hd2).unionByName(rmk).unionByName(rpr_rows).unionByName(prt)
     first_line = F.regexp_extract(F.col("raw"), f"^([^{LINE_BREAKS}]*)", 1)
-    from pyspark.sql import Window
-    w = Window.partitionBy("order_id").orderBy("rank", "seq", "sub")
-    return allr.select("order_id", F.row_number().over(w).cast("int").alias("line_no"),
-                       F.rpad(first_line, RECORD_WIDTH, " ").alias("record"),
-                       (F.length(first_line) > RECORD_WIDTH).alias("cropped"))
+    from quayside.operators.numbering import number_within_groups
+    n = number_within_groups(allr, ["order_id"], ["rank", "seq", "sub"], "line_no")
+    return n.select("order_id", "line_no", F.rpad(first_line, RECORD_WIDTH, " ").alias("record"),
+                    (F.length(first_line) > RECORD_WIDTH).alias("cropped"))
 
 
 def write_documents(records: DataFrame, path: str) -> None:

@@ -274,9 +274,9 @@ def order_default_tariff(repair_order: DataFrame, tariff: DataFrame,
 
 def line_numbering(damage: DataFrame) -> DataFrame:
     """Damage lines numbered 1..n per order by ascending id."""
-    w = Window.partitionBy("order_id").orderBy("id")
-    return damage.select(F.col("id").alias("damage_id"), "order_id",
-                         F.row_number().over(w).cast("int").alias("seq_num"))
+    from quayside.operators.numbering import number_within_groups
+    d = damage.select(F.col("id").alias("damage_id"), "order_id")
+    return number_within_groups(d, ["order_id"], ["damage_id"], "seq_num")
 
 
 def tariff_coverage(repair_order: DataFrame, damage: DataFrame, tariff_line: DataFrame,

@@ -122,8 +122,9 @@ def purchase_statement(purchase_order: DataFrame, purchase_line: DataFrame, prod
              .join(types, "type_id", "left").join(prod, "product_id", "left"))
     subtotal = money(F.col("quantity") * F.col("price_unit"))
     tax = tax_amount(subtotal, F.col("tax_ids"))
-    w = Window.partitionBy("order_id").orderBy("id")
-    rows = lines.select("order_id", F.row_number().over(w).cast("int").alias("line_no"),
+    from quayside.operators.numbering import number_within_groups
+    lines = number_within_groups(lines, ["order_id"], ["id"], "line_no")
+    rows = lines.select("order_id", "line_no",
                         F.col("id").alias("purchase_line_id"), "default_code", "dimension",
                         "quantity", F.col("warehouse_id").alias("depot_id"),
                         subtotal.alias("subtotal"), tax.alias("tax"),

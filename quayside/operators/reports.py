@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import attach_codes, damage_print_code
 from quayside.functions.money import MONEY, QTY, WIDE_MONEY, WIDE_QTY, money, tax_amount
+from quayside.operators.numbering import number_within_groups
 from quayside.operators.work import MECHANICS, repair_time
 
 FACT_STATES = ("approved", "planned", "in_progress", "to_review", "draft_invoice", "invoiced", "done")
@@ -37,11 +38,10 @@ def repair_summary(repair_order: DataFrame, estimate: DataFrame) -> DataFrame:
                      money(F.col("material_price") * q).alias("material"),
                      subtotal.alias("subtotal"), tax.alias("tax"),
                      money(subtotal + tax).alias("total"))
-    w = Window.partitionBy("partner_id", "currency_id").orderBy("order_id", "estimate_id")
     amounts = ("labour", "material", "subtotal", "tax", "total")
-    numbered = lines.select("partner_id", "currency_id",
-                            F.row_number().over(w).cast("int").alias("line_no"), "estimate_id",
-                            F.lit(False).alias("is_total"), *amounts)
+    numbered = number_within_groups(lines, ["partner_id", "currency_id"], ["order_id", "estimate_id"],
+                                    "line_no").select(
+        "partner_id", "currency_id", "line_no", "estimate_id", F.lit(False).alias("is_total"), *amounts)
     totals = lines.groupBy("partner_id", "currency_id").agg(
         *[F.sum(a).cast(MONEY).alias(a) for a in amounts]).select(
         "partner_id", "currency_id", F.lit(None).cast("int").alias("line_no"),
@@ -206,13 +206,15 @@ def repeat_damage_containers(repair_order: DataFrame, damage: DataFrame,
     o = repair_order.select(F.col("id").alias("order_id"),
                             container_key(F.col("container_label")).alias("container"),
                             "create_date").where(F.col("container").isNotNull())
-    w = Window.partitionBy("container").orderBy("create_date", "order_id")
-    pairs = o.select("container", F.col("order_id").alias("first_order_id"),
-                     F.col("create_date").alias("t0"),
-                     F.lead("order_id").over(w).alias("next_order_id"),
-                     F.lead("create_date").over(w).alias("t1")).where(
-        F.col("next_order_id").isNotNull()
-        & (F.col("t1") < F.col("t0") + F.make_dt_interval(F.lit(window_days))))
+    # Visits are numbered per container, then each visit meets the next one by an
+    # equi-join on (container, number), so a much-visited container is not one task.
+    visits = number_within_groups(o, ["container"], ["create_date", "order_id"], "visit")
+    first = visits.select("container", F.col("order_id").alias("first_order_id"),
+                          F.col("create_date").alias("t0"), (F.col("visit") + 1).alias("visit"))
+    nxt = visits.select("container", F.col("order_id").alias("next_order_id"),
+                        F.col("create_date").alias("t1"), "visit")
+    pairs = first.join(nxt, ["container", "visit"]).where(
+        F.col("t1") < F.col("t0") + F.make_dt_interval(F.lit(window_days)))
     trip = ["component_id", "location_id", "damage_type_id"]
     d = damage.where(F.col("component_id").isNotNull() & F.col("location_id").isNotNull()
                      & F.col("damage_type_id").isNotNull()).select("order_id", *trip).distinct()
