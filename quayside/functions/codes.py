@@ -21,9 +21,10 @@ def code_table(repair_code: DataFrame) -> DataFrame:
 def attach_codes(df: DataFrame, repair_code: DataFrame, prefix: str = "c_") -> DataFrame:
     """Add ``c_component`` ... ``c_repair_type`` code texts for the four code ids.
 
-    The catalogue has a fixed size, so it is broadcast to every join.
+    The catalogue is small, so Spark broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
     """
-    codes = F.broadcast(code_table(repair_code))
+    codes = code_table(repair_code)
     names = ("component", "location", "damage", "repair_type")
     out = df
     for col_name, short in zip(CODE_COLUMNS, names):

@@ -67,7 +67,7 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
     mode = codes.select(F.col("cid").alias("mode_id"), F.col("code").alias("mode_code"))
     totals = order_estimate_totals(repair_order, estimate).select(
         F.col("order_id").alias("id"), F.col("untaxed"))
-    o = orders.join(F.broadcast(mode), "mode_id", "left").join(totals, "id", "left")
+    o = orders.join(mode, "mode_id", "left").join(totals, "id", "left")
 
     def rec(kind: str, body: Column, seq: Column = F.lit(0), sub: Column = F.lit(0)) -> list:
         return [F.col("id").alias("order_id"), F.lit(RECORD_RANK[kind]).alias("rank"),
@@ -96,8 +96,8 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
     lcode = codes.select(F.col("cid").alias("loc_id"), F.col("code").alias("loc_code"))
     tl = tariff_line.select(F.col("id").alias("tariff_line_id"),
                             F.col("repair_code").alias("line_repair_code"), "materials")
-    lj = (lines.join(dmg, "damage_id", "left").join(F.broadcast(dcode), "damage_type_id", "left")
-          .join(F.broadcast(lcode), "loc_id", "left").join(tl, "tariff_line_id", "left"))
+    lj = (lines.join(dmg, "damage_id", "left").join(dcode, "damage_type_id", "left")
+          .join(lcode, "loc_id", "left").join(tl, "tariff_line_id", "left"))
     per_unit = F.col("quantity") > 0
     material = F.when(per_unit, F.col("material_price") / F.col("quantity")).otherwise(F.col("material_price"))
     sts = F.when(per_unit, F.col("sts") / F.col("quantity")).otherwise(F.col("sts"))
@@ -109,8 +109,8 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
                              up(F.col("third_party_indicator"))).alias("body"))
     rpr_rows = rpr.select(*rec("RPR", F.col("body"), F.col("estimate_id")))
 
-    numbered = F.broadcast(product.where(F.col("part_number_generation") == F.lit(True)).select(
-        F.col("id").alias("product_id")))
+    numbered = product.where(F.col("part_number_generation") == F.lit(True)).select(
+        F.col("id").alias("product_id"))
     parts = (rpr.select("id", "estimate_id", "quantity", F.posexplode("materials").alias("pos", "m"))
              .select("id", "estimate_id", "pos", F.col("m.product_id").alias("product_id"),
                      (F.col("m.quantity") * F.col("quantity")).alias("q"))

@@ -41,7 +41,7 @@ def purchase_receipt_split(purchase_order: DataFrame, purchase_line: DataFrame,
     address replaces the type's destination.
     """
     now = now if now is not None else F.current_timestamp().cast("timestamp_ntz")
-    goods = F.broadcast(product.where(F.col("type").isin(*GOODS)).select(F.col("id").alias("product_id")))
+    goods = product.where(F.col("type").isin(*GOODS)).select(F.col("id").alias("product_id"))
     po = purchase_order.select(F.col("id").alias("order_id"), F.col("picking_type_id").alias("po_type"),
                                "dest_address_id", "partner_id")
     lines = (purchase_line.join(goods, "product_id", "left_semi").join(po, "order_id")
@@ -79,24 +79,24 @@ def purchase_open_quantity(purchase_line: DataFrame, moves: DataFrame, units: Da
     moves and returns to the supplier do not count. Each move is converted to the
     line's unit before summing.
     """
-    u_src = F.broadcast(units.select(F.col("id").alias("uom_id"), F.col("factor").alias("src_factor")))
+    u_src = units.select(F.col("id").alias("uom_id"), F.col("factor").alias("src_factor"))
     line_units = purchase_line.select(F.col("id").alias("purchase_line_id"),
                                       F.col("uom_id").alias("line_uom"))
-    lu = F.broadcast(units.select(F.col("id").alias("line_uom"), F.col("factor").alias("line_factor"),
-                                  F.col("rounding").alias("line_rounding")))
+    lu = units.select(F.col("id").alias("line_uom"), F.col("factor").alias("line_factor"),
+                      F.col("rounding").alias("line_rounding"))
     live = (moves.where((F.col("state") != "cancel") & (F.col("dest_usage") != "supplier"))
             .join(u_src, "uom_id", "left").join(line_units, "purchase_line_id").join(lu, "line_uom", "left")
             .select("purchase_line_id", convert(F.col("quantity"), F.col("src_factor"),
                                                 F.col("line_factor"), F.col("line_rounding")).alias("q")))
     moved = live.groupBy("purchase_line_id").agg(F.sum("q").alias("moved"))
-    pu = F.broadcast(product.select(F.col("id").alias("product_id"), F.col("uom_id").alias("product_uom")))
+    pu = product.select(F.col("id").alias("product_id"), F.col("uom_id").alias("product_uom"))
     pl = (purchase_line.select(F.col("id").alias("purchase_line_id"), "order_id", "product_id",
                                "quantity", F.col("uom_id").alias("line_uom"), "date_planned")
           .join(moved, "purchase_line_id", "left").join(pu, "product_id", "left").join(lu, "line_uom", "left"))
     remaining = (F.col("quantity") - F.coalesce(F.col("moved"), F.lit(0))).cast(QTY)
     target_uom = F.col("line_uom") if propagate_uom else F.col("product_uom")
-    pf = F.broadcast(units.select(F.col("id").alias("target_uom"), F.col("factor").alias("t_factor"),
-                                  F.col("rounding").alias("t_rounding")))
+    pf = units.select(F.col("id").alias("target_uom"), F.col("factor").alias("t_factor"),
+                      F.col("rounding").alias("t_rounding"))
     out = pl.where(remaining > 0).select("purchase_line_id", "order_id", "product_id",
                                          remaining.alias("open_qty"), target_uom.alias("target_uom"),
                                          "line_factor", "date_planned")
@@ -116,7 +116,7 @@ def purchase_statement(purchase_order: DataFrame, purchase_line: DataFrame, prod
     """
     types = picking_type.select(F.col("id").alias("type_id"), "warehouse_id")
     po = purchase_order.select(F.col("id").alias("order_id"), F.col("picking_type_id").alias("po_type"))
-    prod = F.broadcast(product.select(F.col("id").alias("product_id"), "default_code", "dimension"))
+    prod = product.select(F.col("id").alias("product_id"), "default_code", "dimension")
     lines = (purchase_line.join(po, "order_id")
              .withColumn("type_id", F.coalesce("picking_type_id", "po_type"))
              .join(types, "type_id", "left").join(prod, "product_id", "left"))

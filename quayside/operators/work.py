@@ -53,8 +53,7 @@ def work_material_explosion(generated: DataFrame) -> DataFrame:
 
 
 def _stockable(product: DataFrame) -> DataFrame:
-    return F.broadcast(product.where(F.col("type") == "product").select(
-        F.col("id").alias("product_id")))
+    return product.where(F.col("type") == "product").select(F.col("id").alias("product_id"))
 
 
 def first_mechanic() -> Column:
@@ -79,9 +78,8 @@ def material_issue_moves(work_order: DataFrame, product: DataFrame) -> DataFrame
 def material_return_moves(work_order: DataFrame, tariff_line: DataFrame,
                           product: DataFrame) -> DataFrame:
     """Return moves of broken parts: returnable stockable materials x work-order quantity."""
-    returnable = F.broadcast(product.where((F.col("type") == "product")
-                                           & (F.col("return_required") == F.lit(True)))
-                             .select(F.col("id").alias("product_id")))
+    returnable = (product.where((F.col("type") == "product") & (F.col("return_required") == F.lit(True)))
+                  .select(F.col("id").alias("product_id")))
     wo = work_order.where(F.col("state").isin(*STARTED)).select(
         F.col("id").alias("work_order_id"), "tariff_line_id", F.col("quantity").alias("wo_qty"))
     lines = tariff_line.select(F.col("id").alias("tariff_line_id"), "materials")
@@ -156,8 +154,8 @@ def parts_spend(work_order: DataFrame, product: DataFrame, repair_order: DataFra
     mats = wo.select("order_id", F.explode("materials").alias("m")).select(
         "order_id", F.col("m.product_id").alias("product_id"),
         F.col("m.quantity").alias("quantity"), F.col("m.actual_quantity").alias("actual"))
-    prods = F.broadcast(product.where(F.col("type") == "product").select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "standard_price"))
+    prods = product.where(F.col("type") == "product").select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "standard_price")
     per = (mats.join(prods, "product_id")
            .groupBy("order_id", "product_id", "product_name", "standard_price")
            .agg(F.sum("quantity").alias("planned_qty"),
