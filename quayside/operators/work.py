@@ -98,7 +98,7 @@ def move_location_sync(stock_move: DataFrame, work_order: DataFrame) -> DataFram
                               & (F.col("picking_type_code") == "mrp_operation")
                               & (F.col("src_usage") == "internal"))
              .select(F.col("id").alias("move_id"), "work_order_id", "product_id",
-                     F.col("src_location_id").alias("own")).dropDuplicates(["move_id"]))
+                     F.col("src_location_id").alias("own")).distinct())
     mats = work_order.select(F.col("id").alias("work_order_id"),
                              F.explode("materials").alias("m")).where(
         F.col("m.src_location_id").isNotNull())

@@ -1,5 +1,5 @@
 """Readers for the depot tables and the server call log."""
 
-from quayside.sources.tables import read_table, distinct_by_id, TABLES
+from quayside.sources.tables import read_table, distinct_by_id, copies_once, TABLES
 
-__all__ = ["read_table", "distinct_by_id", "TABLES"]
+__all__ = ["read_table", "distinct_by_id", "copies_once", "TABLES"]

@@ -42,3 +42,13 @@ def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     per partition in the shuffle.
     """
     return df.dropDuplicates([key])
+
+
+def copies_once(df: DataFrame) -> DataFrame:
+    """Drop repeated deliveries after projecting the columns a job needs.
+
+    Repeated deliveries are identical copies, so a distinct over the projected
+    columns (which include the id) keeps exactly one of each. It runs as a hash
+    aggregation with no buffers, combined per partition before the shuffle.
+    """
+    return df.distinct()
