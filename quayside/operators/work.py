@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.money import QTY, WIDE_QTY, money
+from quayside.functions.money import QTY, money
 from quayside.functions.timeutil import hours_between
 from quayside.operators.estimates import approval_gate
 

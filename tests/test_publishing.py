@@ -1,6 +1,5 @@
 """Published job outputs appear together and a rerun adds nothing."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
