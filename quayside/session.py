@@ -45,7 +45,10 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the session's shared checkpoint folder."""
+    """Make ``DataFrame.checkpoint`` write below the session's shared checkpoint folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

@@ -1,4 +1,6 @@
-"""EDI documents: record layout, widths and the whole-number rounding of amounts."""
+"""EDI documents: record layout, widths and the whole-number rounding of amounts.
+
+Rows built here are made up for the test."""
 
 import datetime as dt
 import os

@@ -1,4 +1,6 @@
-"""Small exact cases of pricing, matching and gating."""
+"""Small exact cases of pricing, matching and gating.
+
+Rows built here are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal as D

@@ -1,4 +1,6 @@
-"""Invoice rates, FX revaluation, account lookup and purchasing on hand-built rows."""
+"""Invoice rates, FX revaluation, account lookup and purchasing on hand-built rows.
+
+Rows built here are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal as D

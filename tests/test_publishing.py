@@ -1,4 +1,6 @@
-"""Published job outputs appear together and a rerun adds nothing."""
+"""Published job outputs appear together and a rerun adds nothing.
+
+Rows built here are made up for the test."""
 
 import tempfile
 

@@ -1,4 +1,6 @@
-"""Small exact cases of stock ageing, expiry, work hours and billing days."""
+"""Small exact cases of stock ageing, expiry, work hours and billing days.
+
+Rows built here are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal as D
