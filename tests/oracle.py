@@ -31,7 +31,7 @@ def norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
