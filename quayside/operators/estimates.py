@@ -290,3 +290,25 @@ def tariff_coverage(repair_order: DataFrame, damage: DataFrame, tariff_line: Dat
                     (F.col("damage_lines") - F.col("priced_lines")).alias("unpriced_lines"),
                     (F.col("priced_lines") / F.col("damage_lines")).cast("double")
                     .alias("priced_share")))
+
+
+def estimate_price_drift(estimate: DataFrame, damage: DataFrame, repair_order: DataFrame,
+                         tariff_line: DataFrame, tariff: DataFrame, repair_code: DataFrame) -> DataFrame:
+    """Per tariff: stored estimate lines whose price today's tariff would change, and by how much.
+
+    Quotes drift when a tariff is repriced or its lines are edited after the
+    estimate was made; this shows where re-estimating before invoicing matters.
+    """
+    refreshed = estimate_refresh(estimate, damage, repair_order, tariff_line, tariff, repair_code)
+    stored = estimate.select(F.col("id").alias("estimate_id"), "order_id",
+                             (F.col("labour_price") + F.col("material_price")).alias("stored_value"))
+    orders = repair_order.select(F.col("id").alias("order_id"), "tariff_id")
+    j = (refreshed.select("estimate_id", "changed",
+                          (F.col("labour_price") + F.col("material_price")).alias("current_value"))
+         .join(stored, "estimate_id").join(orders, "order_id"))
+    agg = j.groupBy("tariff_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("changed").alias("changed_lines"),
+        F.sum("stored_value").cast("decimal(28,2)").alias("stored_value"),
+        F.sum("current_value").cast("decimal(28,2)").alias("current_value"))
+    return agg.select("tariff_id", "lines", "changed_lines", "stored_value", "current_value",
+                      (F.col("current_value") - F.col("stored_value")).cast("decimal(28,2)").alias("drift"))

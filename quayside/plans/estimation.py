@@ -90,3 +90,10 @@ def publish_order_estimation(spark: SparkSession, base: str, out_dir: str) -> Da
     publish(spark, out_dir, key, {"estimate": lines, "unpriced_damage": out["unpriced"],
                                   "order_totals": out["summary"]})
     return read_published(spark, out_dir, "order_totals").where(F.col("run") == key)
+
+
+def estimate_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per tariff, stored estimate lines that today's prices would change, and the value drift."""
+    e, dmg, ro, tl, tariff, rc = _t(spark, base, "estimate", "damage", "repair_order",
+                                    "tariff_line", "tariff", "repair_code")
+    return est.estimate_price_drift(e, dmg, ro, tl, tariff, rc)
