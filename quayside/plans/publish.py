@@ -34,14 +34,21 @@ def is_committed(spark: SparkSession, out_dir: str, key: str) -> bool:
     return commits is not None and commits.where(F.col("run") == key).limit(1).count() > 0
 
 
-def publish(spark: SparkSession, out_dir: str, key: str, tables: dict[str, DataFrame]) -> bool:
-    """Write ``tables`` for run ``key`` and commit them; False if the run was already committed."""
+def publish(spark: SparkSession, out_dir: str, key: str, tables: dict[str, DataFrame],
+            partition_by: dict[str, list[str]] | None = None) -> bool:
+    """Write ``tables`` for run ``key`` and commit them; False if the run was already committed.
+
+    ``partition_by`` names the partition columns of tables written in partitions.
+    """
     if is_committed(spark, out_dir, key):
         return False
     counts = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name, f"run={key}")
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(path)
         counts[name] = spark.read.parquet(path).count()
     record = spark.createDataFrame([(name, n) for name, n in counts.items()], "table string, rows bigint")
     record.write.mode("overwrite").parquet(os.path.join(out_dir, "_commits", f"run={key}"))

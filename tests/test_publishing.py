@@ -52,3 +52,27 @@ def test_other_publishers_run_twice_without_duplicates(spark, medium):
         fn(spark, medium, out)
         rows = read_published(spark, out, table)
         assert rows.count() == rows.select(key).distinct().count(), fn.__name__
+
+
+def test_stopped_run_stays_invisible_and_rerun_commits_once(spark):
+    from quayside.plans.publish import publish, run_key
+    out = tempfile.mkdtemp(prefix="publish-stop-")
+    key = run_key("t", 1)
+    rows = spark.range(5).withColumnRenamed("id", "v")
+    # a run that stopped after writing its table but before committing
+    rows.write.parquet(f"{out}/t/run={key}")
+    assert read_published(spark, out, "t") is None
+    assert publish(spark, out, key, {"t": rows}) is True
+    assert publish(spark, out, key, {"t": rows}) is False
+    assert read_published(spark, out, "t").count() == 5
+
+
+def test_reprice_lines_are_written_by_tariff(spark, medium):
+    out = tempfile.mkdtemp(prefix="reprice-")
+    tariffs.publish_tariff_reprice(spark, medium, out)
+    rows = read_published(spark, out, "tariff_line_price")
+    assert rows.where("NOT repriced").count() == 0 and rows.select("tariff_id").distinct().count() > 0
+    import os
+    runs = [d for d in os.listdir(f"{out}/tariff_line_price") if d.startswith("run=")]
+    assert all(p.startswith("tariff_id=") for p in os.listdir(f"{out}/tariff_line_price/{runs[0]}")
+               if not p.startswith(("_", ".")))
