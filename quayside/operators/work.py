@@ -192,9 +192,12 @@ def order_activity_rollup(repair_order: DataFrame, work_order: DataFrame, stock_
         (F.col("dest_usage") == "production").alias("is_issue"),
         (F.col("src_usage") == "production").alias("is_return"))
     mv = moves.join(wo.select("work_order_id", "order_id"), "work_order_id")
-    pick_stats = mv.groupBy("order_id").agg(
-        F.count_distinct(F.when(F.col("is_issue"), F.col("picking_id"))).alias("issue_pickings"),
-        F.count_distinct(F.when(F.col("is_return"), F.col("picking_id"))).alias("return_pickings"))
+    # One row per (order, picking) with its kinds first, then plain counts: two distinct
+    # counts would otherwise expand every move row.
+    per_picking = mv.groupBy("order_id", "picking_id").agg(
+        F.bool_or("is_issue").alias("is_issue"), F.bool_or("is_return").alias("is_return"))
+    pick_stats = per_picking.groupBy("order_id").agg(
+        F.count_if("is_issue").alias("issue_pickings"), F.count_if("is_return").alias("return_pickings"))
     photos = damage.groupBy("order_id").agg(F.sum(F.size(F.filter(
         F.coalesce(F.col("photo_slots"), F.array()),
         lambda s: s["file_name"].isNotNull()))).alias("photos"))
