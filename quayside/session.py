@@ -31,26 +31,29 @@ def build_session(master: str | None = None, app_name: str = "quayside",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint location.
 
-    The location comes from ``spark.checkpoint.dir``; it must be set on a cluster,
+    It comes from ``spark.checkpoint.dir``, else from the folder already given to
+    ``SparkContext.setCheckpointDir``. It must be shared storage on a cluster,
     because executors can be lost and a machine-local folder would go with them.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return base
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint location."""
+    return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write below the session's shared checkpoint folder."""
+    """Make ``DataFrame.checkpoint`` write below the shared checkpoint location."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    base = checkpoint_base(spark)
     spark.sparkContext.setCheckpointDir(base)
     return base

@@ -17,9 +17,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         import tempfile
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quayside-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-ckpt-"))
     yield session
 
 
