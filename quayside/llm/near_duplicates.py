@@ -7,8 +7,10 @@ on a coordinate with a probability of their weighted Jaccard similarity. Only da
 rank are looked at, so the work grows with the length of the text plus that of the
 signature, not with their product.
 
-Documents that agree on a whole band of coordinates are compared exactly, first with one
-leader per group and then, where a group still falls apart, each stray with the others.
+Documents that agree on a whole band of coordinates form a group and are compared exactly,
+first with the leaders of their groups. Where a group still falls apart, each document
+outside its largest part is compared with all others; in a very large group, whose leaders
+vary from band to band, with the leaders only.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from quayside.llm.staging import staged
 
 _WORD = re.compile(r"\w+")
 _UNIT = 2.0 ** -64
+#: Distinct texts in a group up to which all its parts are compared with each other.
+_SMALL_GROUP = 50
 
 
 def shingles(text: str | None, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -134,11 +138,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = staged(signed.where("bands is not null and id is not null").groupBy("words")
                     .agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "distinct-words")
     banded = copies.select(F.col("first").alias("id"), F.posexplode("bands").alias("band", "key"))
-    # Leaders follow one of four orders, so that a group's members meet a few leaders, not one per band.
-    order = F.xxhash64("id", F.col("band") % 4)
-    groups = (banded.groupBy("band", "key").agg(F.min_by("id", order).alias("leader"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    shared = staged(banded.join(groups, ["band", "key"]), "bands")
+    # One leader of a group follows one of four orders, so that members meet a few, not one per
+    # band. The other agrees with the most documents: it is closest to what they were copied from.
+    sizes = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sized = staged(banded.join(sizes, ["band", "key"]), "bands")
+    central = sized.groupBy("id").agg(F.sum("n").alias("central"))
+    sized = sized.join(central, "id")
+    groups = sized.groupBy("band", "key").agg(
+        F.min_by("id", F.xxhash64("id", F.col("band") % 4)).alias("varied"),
+        F.max_by("id", F.struct("central", "id")).alias("central"))
+    shared = staged(sized.drop("central").join(groups, ["band", "key"]), "groups")
     near = staged(text.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -151,13 +160,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return staged(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
                       .mapInPandas(compare, f"a {key}, b {key}"), "links")
 
-    first = shared.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    first = (shared.select("id", F.explode(F.array("varied", "central")).alias("leader")).where("id != leader")
+             .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
     links = linked(first)
-    # Groups that one leader did not join: each document outside the largest part meets all others.
+    # Groups that their leaders did not join: each document outside the largest part meets all others.
     part = components(links).withColumnsRenamed({"node": "id", "component": "part"})
-    parted = shared.join(part, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    sizes = parted.groupBy("band", "key", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = (sizes.groupBy("band", "key").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
+    parted = shared.where(F.col("n") <= _SMALL_GROUP).join(part, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parts = parted.groupBy("band", "key", "part").agg(F.count(F.lit(1)).alias("members"))
+    largest = (parts.groupBy("band", "key").agg(F.max_by("part", F.struct("members", "part")).alias("main"),
                                                 F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
     open_ = staged(parted.join(largest, ["band", "key"]), "open-groups")
     strays = open_.where("part != main").select("band", "key", F.col("id").alias("a"), F.col("part").alias("_part"))

@@ -24,7 +24,7 @@ from quayside.llm.tokens import tokenizer_file, word_encoder
 _PIECE = ("doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 #: Partitions whose open windows one task merges.
-_MERGED_TOGETHER = 32
+_MERGED_TOGETHER = 8
 
 
 class OpenWindows:

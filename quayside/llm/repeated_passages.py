@@ -132,12 +132,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pd.DataFrame({"id": doc, "start": starts,
                                     "suffix": RollingHash(raw).of(starts, starts + match).view(np.int64)})
 
-    prefixes = staged(with_text(kinds.where("not settled"), "inner")
-                      .mapInPandas(suffixes, f"id {key}, start int, suffix long"), "suffixes")
-    firsts = (prefixes.groupBy("suffix").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    later = (prefixes.join(firsts, "suffix").where(F.struct("id", "start") > F.col("first"))
-             .select("id", "start", F.lit(1).alias("size")))
+    prefixes = (with_text(kinds.where("not settled"), "inner")
+                .mapInPandas(suffixes, f"id {key}, start int, suffix long"))
+    place = F.row_number().over(Window.partitionBy("suffix").orderBy("id", "start"))
+    later = staged(prefixes.withColumn("place", place).where("place > 1").select("id", "start", F.lit(1).alias("size")),
+                   "later-suffixes")
     repeats = kinds.where("settled").select("id", "start", "size").unionByName(later)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -40,12 +40,11 @@ def assign_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None
         placed = sizes.withColumn("shard", F.lit(None).cast("int"))
     else:
         placed = sizes.join(current.select("slot", "shard"), "slot", "left")
-    mean = sizes.agg((F.sum("bytes") * (1 + tolerance) / shards).alias("_most"))
+    most = F.sum("bytes").over(Window.partitionBy()) * (1 + tolerance) / shards
     filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "slot")
                                  .rowsBetween(Window.unboundedPreceding, 0))
-    placed = (placed.withColumn("_filled", filled).join(F.broadcast(mean))
-              .withColumn("stays", F.coalesce((F.col("shard") < shards) & (F.col("_filled") <= F.col("_most")),
-                                              F.lit(False))))
+    placed = placed.withColumns({"_filled": filled, "_most": most}).withColumn(
+        "stays", F.coalesce((F.col("shard") < shards) & (F.col("_filled") <= F.col("_most")), F.lit(False)))
     # One row holds the whole map: its size is the number of slots, not of records.
     every = placed.agg(F.sort_array(F.collect_list(F.struct("bytes", "slot", "shard", "stays")), False).alias("all"))
     loads = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.aggregate(

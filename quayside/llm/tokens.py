@@ -9,15 +9,17 @@ the tokenizer might see differently go to the tokenizer whole.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
-_MEMORY = 400_000
-#: Control characters that only Python takes for white space, and the mark of special tokens.
-_UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
+#: Pieces remembered before a worker starts anew (about 100 MB), and texts looked at together.
+_MEMORY, _TOGETHER = 800_000, 500
+#: The start of special tokens, and control characters that only Python takes for white space.
+_UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+_MARKS = ".,;:!?|*#%$&"
 
 
 class WordEncoder:
@@ -31,36 +33,51 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._ids = np.empty(1 << 20, "<u4")
+        self._ids = np.empty(0, "<u4")
         self._ends = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ends = self._ends[-1] + np.cumsum([len(x) for x in encoded])
-        while ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-        self._ids[self._ends[-1]:ends[-1]] = [i for x in encoded for i in x]
+    def _learn(self, texts: list[list[str]]) -> None:
+        new = list(set().union(*texts).difference(self._known))
+        if len(self._known) + len(new) > _MEMORY and self._known:
+            self._forget()
+            new = list(set().union(*texts))
+        # A word with a mark behind it is put together from the two, each encoded once.
+        whole, marked = [], []
+        for piece in new:
+            word = piece.rstrip(_MARKS)
+            (marked if word != piece and word[-1:].isalnum() else whole).append((piece, word))
+        parts = {x for piece, word in marked for x in (word, piece[len(word):])}
+        atoms = list(parts.union(piece for piece, _ in whole).difference(self._known))
+        encoded = [x.ids for x in self._tokenizer.encode_batch_fast(atoms, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(atoms))
+        self._add(atoms, sizes, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()))
+        rest = [(piece, word) for piece, word in marked if piece not in self._known]
+        at = np.fromiter((self._known[x] for piece, word in rest for x in (word, piece[len(word):])), np.int64, 2 * len(rest))
+        self._add([x for x, _ in rest], (self._ends[at + 1] - self._ends[at]).reshape(-1, 2).sum(axis=1), self._joined(at))
+
+    def _add(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
         self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
-        self._ends = np.concatenate([self._ends, ends])
-
-    def encode(self, texts: Iterable[str | None]) -> Iterable[np.ndarray]:
-        for text in texts:
-            text = text or ""
-            if _UNUSUAL.search(text) or not _is_latin(text):
-                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-                continue
-            pieces = text.lower().split()
-            if new := list({x for x in pieces if x not in self._known}):
-                if len(self._known) + len(new) > _MEMORY and self._known:
-                    self._forget()
-                    new = list(set(pieces))
-                self._learn(new)
-            at = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
-            begin, end = self._ends[at], self._ends[at + 1]
-            sizes = end - begin
-            total = int(sizes.sum())
-            skip = np.repeat(begin - np.concatenate([[0], np.cumsum(sizes)[:-1]]) if total else begin, sizes)
-            yield self._ids[skip + np.arange(total)]
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        texts = iter(texts)
+        while some := list(islice(texts, _TOGETHER)):
+            some = [x or "" for x in some]
+            plain = [_is_latin(x) and not any(c in x for c in _UNUSUAL) for x in some]
+            pieces = [x.lower().split() if ok else [] for x, ok in zip(some, plain)]
+            self._learn(pieces)
+            for text, ok, parts in zip(some, plain, pieces):
+                if ok:
+                    yield self._joined(np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts)))
+                else:
+                    yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _joined(self, at: np.ndarray) -> np.ndarray:
+        begin = self._ends[at]
+        sizes = self._ends[at + 1] - begin
+        after = np.cumsum(sizes)
+        return self._ids[np.repeat(begin - after + sizes, sizes) + np.arange(after[-1] if len(at) else 0)]
 
 
 def _is_latin(text: str) -> bool:
