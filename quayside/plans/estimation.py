@@ -76,19 +76,24 @@ def tariff_coverage(spark: SparkSession, base: str) -> DataFrame:
 def publish_order_estimation(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write fresh estimate lines (new ids), the unpriced damage list and order totals together.
 
-    A fresh line's id is the highest stored estimate id plus its damage id, so ids are
-    new, unique and the same on a rerun, which the run key turns into a no-op.
+    Each damage line is estimated once; a later run adds what has come since, and the totals
+    of the orders that changed.
     """
     from pyspark.sql import functions as F
-    from quayside.plans.publish import publish, read_published, run_key
+    from quayside.plans.publish import (highest_id, next_run_key, not_published, publish, read_published,
+                                        with_new_ids)
     ro, dmg, tl, tariff, rc, e = _t(spark, base, "repair_order", "damage", "tariff_line", "tariff",
                                     "repair_code", "estimate")
     out = est.order_estimation(ro, dmg, tl, tariff, rc)
-    top = e.agg(F.max("id")).scalar()
-    lines = out["lines"].select((top + F.col("damage_id")).alias("id"), "*")
-    key = run_key("order_estimation", base)
-    publish(spark, out_dir, key, {"estimate": lines, "unpriced_damage": out["unpriced"],
-                                  "order_totals": out["summary"]})
+    lines = with_new_ids(not_published(out["lines"], out_dir, "estimate", ["damage_id"]), ["damage_id"],
+                         highest_id(e.select("id"), out_dir, "estimate"))
+    totals, before = out["summary"], read_published(spark, out_dir, "order_totals")
+    if before is not None:
+        totals = totals.subtract(before.select(*totals.columns))
+    key = next_run_key(spark, out_dir, "order_estimation")
+    publish(spark, out_dir, key, {
+        "estimate": lines, "order_totals": totals,
+        "unpriced_damage": not_published(out["unpriced"], out_dir, "unpriced_damage", ["damage_id"])})
     return read_published(spark, out_dir, "order_totals").where(F.col("run") == key)
 
 

@@ -5,6 +5,10 @@ commit record to ``<out>/_commits/run=<key>``. Readers see only committed runs,
 so tables written by one run appear together or not at all. The key is derived
 from the run's parameters, so rerunning after a stop rewrites the same
 uncommitted folders, and rerunning after a commit adds nothing.
+
+Jobs that run again and again publish by record: ``next_run_key`` names each run anew,
+``not_published`` leaves out records that earlier runs wrote, and ``with_new_ids`` numbers
+the rest above every id in use.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.numbering import number_within_groups
+
 
 def run_key(*parts: object) -> str:
     """A stable key for a run from its parameters."""
@@ -49,20 +55,49 @@ def publish(spark: SparkSession, out_dir: str, key: str, tables: dict[str, DataF
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        # With its schema given, a partitioned table without rows, and so without files, reads as empty.
+        counts[name] = spark.read.schema(df.schema).parquet(path).count()
     record = spark.createDataFrame([(name, n) for name, n in counts.items()], "table string, rows bigint")
     record.write.mode("overwrite").parquet(os.path.join(out_dir, "_commits", f"run={key}"))
     return True
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """Rows of table ``name`` from committed runs only (with their ``run`` key)."""
+    """Rows of table ``name`` from committed runs only (with their ``run`` key).
+
+    Jobs that write the same table may add columns of their own; they are null elsewhere.
+    """
     commits = committed_runs(spark, out_dir)
     if commits is None:
         return None
     try:
-        rows = spark.read.parquet(os.path.join(out_dir, name))
+        rows = spark.read.option("mergeSchema", True).parquet(os.path.join(out_dir, name))
     except AnalysisException:
         return None
     done = commits.select("run").distinct()
     return rows.join(F.broadcast(done), "run", "left_semi")
+
+
+def next_run_key(spark: SparkSession, out_dir: str, job: str) -> str:
+    """A new key after each commit; a run that stopped before its commit gets its key again."""
+    commits = committed_runs(spark, out_dir)
+    return run_key(job, 0 if commits is None else commits.select("run").distinct().count())
+
+
+def not_published(rows: DataFrame, out_dir: str, name: str, on: list[str]) -> DataFrame:
+    """``rows`` whose ``on`` columns no committed run has written to table ``name``."""
+    done = read_published(rows.sparkSession, out_dir, name)
+    return rows if done is None else rows.join(done.select(*on).distinct(), on, "left_anti")
+
+
+def highest_id(ids: DataFrame, out_dir: str, name: str, column: str = "id") -> int:
+    """Highest id in the one column of ``ids`` and in all committed runs of table ``name``."""
+    done = read_published(ids.sparkSession, out_dir, name)
+    every = ids if done is None else ids.union(done.select(column))
+    return every.agg(F.max(every.columns[0])).first()[0] or 0
+
+
+def with_new_ids(rows: DataFrame, order: list[str], highest: int, column: str = "id") -> DataFrame:
+    """``rows`` with ids from ``highest`` + 1 on without gaps, in an order that must be total."""
+    numbered = number_within_groups(rows.withColumn("_all", F.lit(0)), ["_all"], order, "_number")
+    return numbered.select((F.col("_number") + F.lit(highest).cast("long")).alias(column), *rows.columns)

@@ -97,22 +97,18 @@ APPROVAL_STAMP = "2025-01-01 00:00:00"
 
 
 def publish_work_orders(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Write new work orders (ids above the highest existing one) and approve their orders.
-
-    A work order's id is the highest existing work-order id plus its estimate id,
-    and the run key covers the data folder, so a rerun creates no second work
-    order for the same estimate line.
-    """
+    """Write a work order for each approved estimate line without a published one; approve the orders."""
     from pyspark.sql import functions as F
-    from quayside.plans.publish import publish, read_published, run_key
-    generated = _generated(spark, base)
-    top = read_table(spark, base, "work_order").agg(F.max("id")).scalar()
-    work_orders = generated.select((top + F.col("estimate_id")).alias("id"), *GENERATED_COLUMNS)
+    from quayside.plans.publish import (highest_id, next_run_key, not_published, publish, read_published,
+                                        with_new_ids)
+    generated = not_published(_generated(spark, base), out_dir, "work_order", ["estimate_id"])
+    top = highest_id(read_table(spark, base, "work_order").select("id"), out_dir, "work_order")
+    work_orders = with_new_ids(generated.select(*GENERATED_COLUMNS), ["estimate_id"], top)
     materials = wk.work_material_explosion(generated)
     approved = generated.select("order_id").distinct().select(
         "order_id", F.lit("approved").alias("state"),
         F.lit(APPROVAL_STAMP).cast("timestamp_ntz").alias("approval_date"))
-    key = run_key("work_order_generation", base)
+    key = next_run_key(spark, out_dir, "work_order_generation")
     publish(spark, out_dir, key, {"work_order": work_orders, "work_material": materials,
                                   "order_update": approved})
     return read_published(spark, out_dir, "work_order").where(F.col("run") == key)

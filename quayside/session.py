@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +39,12 @@ def checkpoint_base(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir``, else from the folder already given to
     ``SparkContext.setCheckpointDir``. It must be shared storage on a cluster,
     because executors can be lost and a machine-local folder would go with them.
+    Only a local session without either gets a temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="quayside-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return base

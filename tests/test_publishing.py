@@ -76,3 +76,34 @@ def test_reprice_lines_are_written_by_tariff(spark, medium):
     runs = [d for d in os.listdir(f"{out}/tariff_line_price") if d.startswith("run=")]
     assert all(p.startswith("tariff_id=") for p in os.listdir(f"{out}/tariff_line_price/{runs[0]}")
                if not p.startswith(("_", ".")))
+
+
+def test_a_later_billing_date_leaves_invoiced_orders_alone(spark, medium):
+    out = tempfile.mkdtemp(prefix="billing-")
+    billing.publish_periodic_invoicing(spark, medium, out, "2024-12-30")
+    billing.publish_periodic_invoicing(spark, medium, out, "2025-01-06")
+    lines = read_published(spark, out, "master_line")
+    assert lines.count() == lines.select("order_id").distinct().count() > 0
+
+
+def test_new_calls_are_audited_by_the_next_run(spark, medium, monkeypatch):
+    out, whole = tempfile.mkdtemp(prefix="audit-"), audit.audited_calls
+    monkeypatch.setattr(audit, "audited_calls", lambda *a: whole(*a).where("id % 2 = 0"))
+    first = audit.publish_audit_trail(spark, medium, out).count()
+    monkeypatch.setattr(audit, "audited_calls", whole)
+    second = audit.publish_audit_trail(spark, medium, out).count()
+    entries = read_published(spark, out, "audit_log")
+    assert first > 0 and second > 0 and entries.count() == first + second == entries.select("call_id").distinct().count()
+
+
+def test_copies_and_imports_share_no_ids(spark, medium):
+    out = tempfile.mkdtemp(prefix="ids-")
+    added = [tariffs.publish_tariff_clone(spark, medium, out, [(1, 2)]).count(),
+             tariffs.publish_tariff_import(spark, medium, out).agg(F.sum("lines_added")).first()[0],
+             tariffs.publish_tariff_clone(spark, medium, out, [(1, 3)]).count()]
+    ids = read_published(spark, out, "tariff_line").select("id")
+    top = read_table(spark, medium, "tariff_line").agg(F.max("id")).first()[0]
+    assert ids.distinct().count() == sum(added)
+    assert ids.agg(F.min("id"), F.max("id")).first()[:] == (top + 1, top + sum(added))
+    materials = read_published(spark, out, "tariff_material").select("material_id")
+    assert materials.count() == materials.distinct().count()
