@@ -61,9 +61,11 @@ class LanguageModel:
             if len(self._recall) + len(new) > _MEMORY:
                 self.__post_init__()
                 new = set(words)
-            self._recall.update(zip(new, range(len(self._recall), len(self._recall) + len(new))))
-            self._scores = np.concatenate([self._scores[:len(self._recall) - len(new)],
-                                           [self.word_score(x) for x in new]])
+            before = len(self._recall)
+            self._recall.update(zip(new, range(before, before + len(new))))
+            while len(self._scores) < len(self._recall):
+                self._scores = np.concatenate([self._scores, np.zeros((len(self._scores) + 1000, len(self.languages)))])
+            self._scores[before:len(self._recall)] = [self.word_score(x) for x in new]
         at = np.fromiter(map(self._recall.__getitem__, words), np.int64, len(words))
         # Neighbouring words depend on each other, so evidence grows with the root of their number.
         total = self._scores[at].sum(axis=0) / np.sqrt(len(words))
