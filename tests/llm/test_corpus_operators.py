@@ -58,11 +58,27 @@ def test_near_duplicates_match_all_pairs(docs):
     assert dict(near_duplicates.near_duplicates(docs).collect()) == want
 
 
+def test_a_large_family_of_near_copies_loses_no_link(spark):
+    pick, base = random.Random(5), _words(6, 200).split()
+    texts = []
+    for i in range(150):
+        changed = pick.sample(range(200), pick.choice([1, 2, 3, 7, 8]))
+        texts.append(" ".join(f"w{i}x{n}" if n in changed else w for n, w in enumerate(base)))
+    sets = [near_duplicates.shingles(t)[0] for t in texts]
+    alike = near_duplicates.similarities(sets, sets)
+    assert alike[3, 8] == near_duplicates.similarity(texts[3], texts[8])
+    want = list(range(150))
+    for _ in want:
+        want = [min(want[j] for j in np.flatnonzero(row >= 0.8)) for row in alike]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicates(rows).collect()) == dict(enumerate(want))
+    assert 1 < len(set(want)) < 150
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     items = mixed(np.arange(400), 0)
     one, other = np.full(300, 3.0), np.concatenate([np.full(200, 1.5), np.full(100, 2.0)])
-    a = near_duplicates.dart_signature(items[:300], one, 2000)
-    b = near_duplicates.dart_signature(items[100:], other, 2000)
+    a, b = near_duplicates.dart_signatures([(items[:300], one), (items[100:], other)], 2000)
     assert abs((a == b).mean() - 300 / (900 + 500 - 300)) < 0.04
 
 
