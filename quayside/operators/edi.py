@@ -25,6 +25,11 @@ def crop(c: Column, n: int) -> Column:
     return F.substring(F.coalesce(c, F.lit("")), 1, n)
 
 
+def longer(widths: dict[str, int]) -> Column:
+    """Whether any of the columns holds more characters than its field."""
+    return F.greatest(F.lit(False), *(F.coalesce(F.length(name) > n, F.lit(False)) for name, n in widths.items()))
+
+
 def up(c: Column) -> Column:
     return F.upper(F.coalesce(c, F.lit("")))
 
@@ -61,7 +66,10 @@ def edi_orders(repair_order: DataFrame, partner: DataFrame) -> DataFrame:
 def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame,
                 damage: DataFrame, tariff_line: DataFrame, repair_code: DataFrame,
                 product: DataFrame) -> DataFrame:
-    """(order_id, line_no, record, cropped) of every EDI document."""
+    """(order_id, line_no, record, cropped) of every EDI document.
+
+    ``cropped`` marks records in which a field lost text or digits to the layout.
+    """
     orders = edi_orders(repair_order, partner)
     codes = repair_code.select(F.col("id").alias("cid"), F.col("code"))
     mode = codes.select(F.col("cid").alias("mode_id"), F.col("code").alias("mode_code"))
@@ -69,10 +77,11 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
         F.col("order_id").alias("id"), F.col("untaxed"))
     o = orders.join(mode, "mode_id", "left").join(totals, "id", "left")
 
-    def rec(kind: str, body: Column, seq: Column = F.lit(0), sub: Column = F.lit(0)) -> list:
+    def rec(kind: str, body: Column, seq: Column = F.lit(0), sub: Column = F.lit(0),
+            lost: Column = F.lit(False)) -> list:
         return [F.col("id").alias("order_id"), F.lit(RECORD_RANK[kind]).alias("rank"),
                 seq.cast("bigint").alias("seq"), sub.cast("int").alias("sub"),
-                F.concat(F.lit(kind), body).alias("raw")]
+                F.concat(F.lit(kind), body).alias("raw"), lost.alias("lost")]
 
     shop = up(F.col("shop_code"))
     ctl = o.select(*rec("CTL", shop))
@@ -81,10 +90,11 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
         F.coalesce(F.date_format("posting_date", "ddMMyyyy"), F.lit("")),
         up(crop(F.col("container_label"), 11)), up(F.col("mode_code")),
         F.coalesce(F.col("repair_cause"), F.lit("")), up(F.col("third_party_location")),
-        F.coalesce(F.col("wo_type"), F.lit("")))))
+        F.coalesce(F.col("wo_type"), F.lit(""))), lost=longer({"partner_ref": 4, "container_label": 11})))
     hd2 = o.select(*rec("HD2", F.concat(F.lit(" " * 26), crop(F.col("reference"), 10),
-                                       F.lit("0" * 16), fixed_number(F.col("untaxed"), 10, 2))))
-    rmk = o.select(*rec("RMK", up(crop(F.col("internal_notes"), 77))))
+                                       F.lit("0" * 16), fixed_number(F.col("untaxed"), 10, 2)),
+                        lost=longer({"reference": 10})))
+    rmk = o.select(*rec("RMK", up(crop(F.col("internal_notes"), 77)), lost=longer({"internal_notes": 77})))
 
     lines = (estimate.where(F.col("approved"))
              .join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
@@ -106,8 +116,9 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
                              up(crop(F.col("line_repair_code"), 6)), up(crop(F.col("loc_code"), 4)),
                              fixed_number(F.bround(F.col("quantity"), 0), 3, 0),
                              fixed_number(material, 10, 2), fixed_number(sts, 2, 2),
-                             up(F.col("third_party_indicator"))).alias("body"))
-    rpr_rows = rpr.select(*rec("RPR", F.col("body"), F.col("estimate_id")))
+                             up(F.col("third_party_indicator"))).alias("body"),
+                    longer({"damage_code": 2, "line_repair_code": 6, "loc_code": 4}).alias("short"))
+    rpr_rows = rpr.select(*rec("RPR", F.col("body"), F.col("estimate_id"), lost=F.col("short")))
 
     numbered = product.where(F.col("part_number_generation") == F.lit(True)).select(
         F.col("id").alias("product_id"))
@@ -115,14 +126,15 @@ def edi_records(repair_order: DataFrame, partner: DataFrame, estimate: DataFrame
              .select("id", "estimate_id", "pos", F.col("m.product_id").alias("product_id"),
                      (F.col("m.quantity") * F.col("quantity")).alias("q"))
              .join(numbered, "product_id", "left_semi"))
-    prt = parts.select(*rec("PRT", part_quantity(F.col("q")), F.col("estimate_id"), F.col("pos")))
+    prt = parts.select(*rec("PRT", part_quantity(F.col("q")), F.col("estimate_id"), F.col("pos"),
+                            F.coalesce(F.bround("q", 2) >= 100, F.lit(False))))
 
     allr = ctl.unionByName(hd1).unionByName(hd2).unionByName(rmk).unionByName(rpr_rows).unionByName(prt)
     first_line = F.regexp_extract(F.col("raw"), f"^([^{LINE_BREAKS}]*)", 1)
     from quayside.operators.numbering import number_within_groups
     n = number_within_groups(allr, ["order_id"], ["rank", "seq", "sub"], "line_no")
     return n.select("order_id", "line_no", F.rpad(first_line, RECORD_WIDTH, " ").alias("record"),
-                    (F.length(first_line) > RECORD_WIDTH).alias("cropped"))
+                    (F.col("lost") | (first_line != F.col("raw")) | (F.length(first_line) > RECORD_WIDTH)).alias("cropped"))
 
 
 def write_documents(records: DataFrame, path: str) -> None:

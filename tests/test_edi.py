@@ -13,7 +13,7 @@ from quayside.operators import edi
 from tests.rows import table
 
 
-def _setup(spark, material=D("70"), notes="first line\nsecond line"):
+def _setup(spark, material=D("70"), notes="first line\nsecond line", parts=D("1.5")):
     order = table(spark, "repair_order", [{
         "id": 1, "state": "submitted", "partner_id": 9, "shop_code": "ab1", "mode_id": 30,
         "posting_date": dt.datetime(2024, 7, 3, 9), "container_label": "csqu3054383x",
@@ -30,7 +30,7 @@ def _setup(spark, material=D("70"), notes="first line\nsecond line"):
         "id": 8, "order_id": 1, "damage_id": 5, "tariff_line_id": 40, "approved": True, "quantity": 2,
         "sts": D("1.5"), "labour_price": D("30"), "material_price": material, "tax_ids": [1]}])
     line = table(spark, "tariff_line", [{"id": 40, "repair_code": "0123ab", "tax_ids": [1], "materials": [
-        {"id": 1, "product_id": 70, "quantity": D("1.5"), "uom_id": 1},
+        {"id": 1, "product_id": 70, "quantity": parts, "uom_id": 1},
         {"id": 2, "product_id": 71, "quantity": D("1.125"), "uom_id": 1}]}])
     product = table(spark, "product", [{"id": 70, "part_number_generation": True},
                                        {"id": 71, "part_number_generation": True}])
@@ -50,6 +50,15 @@ def test_record_layout(spark):
     assert [r.line_no for r in rows] == list(range(1, 8))
 
 
+def test_records_that_lose_text_or_digits_are_marked(spark):
+    def cropped(**changed):
+        return [r.record[:3] for r in _setup(spark, **changed).orderBy("line_no").collect() if r.cropped]
+
+    assert cropped(notes="short") == ["HD1"]  # the partner's code and the label are too long
+    assert cropped(notes="two\nlines") == cropped(notes="x" * 78) == ["HD1", "RMK"]
+    assert cropped(notes=None, parts=D("65")) == ["HD1", "PRT"]
+
+
 def test_amounts_round_with_carry(spark):
     rows = _setup(spark, material=D("25.998")).orderBy("line_no").collect()
     assert rows[4].record.startswith("RPRDT  0123ABDB1N002000000001300")
