@@ -1,12 +1,7 @@
-"""Purchasing: receipts per destination, open quantities and the purchase statement.
-
-Inputs follow the purchase tables of the depot: ``purchase_order`` (id, name,
-partner_id, dest_address_id, picking_type_id, date_order), ``purchase_line``
-(id, order_id, product_id, picking_type_id, quantity, uom_id, date_planned,
-price_unit, tax_ids), ``picking_type`` (id, warehouse_id, dest_location_id),
-``picking`` (id, purchase_order_id, picking_type_id, state) and units
-(id, factor, rounding). Every step is a join or grouped sum; no order is
-processed alone, so one malformed order does not stop the others.
+"""Purchasing: receipts per destination, open quantities, the purchase statement and parts to buy.
+
+An order's lines can go to different depots: each line names the operation type that
+receives it. ``purchase_line.move_ids`` links a line to the stock moves made for it.
 """
 
 from __future__ import annotations
@@ -15,9 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.money import MONEY, QTY, money, tax_amount
+from quayside.operators.inventory import WIDE_QTY
+from quayside.operators.numbering import number_within_groups
+from quayside.sources import copies_once
 
 GOODS = ("product", "consu")
-OPEN_PICKING = ("draft", "waiting", "confirmed", "assigned")
+CONFIRMED = "purchase"
+#: Moves under way: neither done nor cancelled.
+PENDING = ("draft", "confirmed", "assigned")
 
 
 def half_up_to_step(q: Column, step: Column) -> Column:
@@ -30,112 +30,141 @@ def convert(q: Column, src_factor: Column, dst_factor: Column, dst_rounding: Col
     return half_up_to_step(q / src_factor * dst_factor, dst_rounding)
 
 
+def unit_factors(product: DataFrame) -> DataFrame:
+    """(uom_id, unit_factor) of every unit, as its lowest-id product has it."""
+    return product.groupBy("uom_id").agg(F.min_by("uom_factor", "id").alias("unit_factor"))
+
+
+def _goods_lines(purchase_order: DataFrame, purchase_line: DataFrame, product: DataFrame) -> DataFrame:
+    """Lines of confirmed orders for goods that are received into stock."""
+    orders = purchase_order.where(F.col("state") == CONFIRMED).select(
+        F.col("id").alias("order_id"), "partner_id", F.col("dest_location_id").alias("drop_ship_location_id"))
+    goods = product.where(F.col("type").isin(*GOODS)).select(
+        F.col("id").alias("product_id"), F.col("uom_id").alias("product_uom_id"),
+        F.col("uom_factor").alias("product_factor"), F.col("uom_rounding").alias("product_rounding"))
+    return (purchase_line.withColumnRenamed("id", "purchase_line_id")
+            .join(orders, "order_id").join(goods, "product_id"))
+
+
 def purchase_receipt_split(purchase_order: DataFrame, purchase_line: DataFrame, product: DataFrame,
-                           picking_type: DataFrame, picking: DataFrame,
-                           vendor_location: Column | None = None, now: Column | None = None) -> DataFrame:
-    """One receipt per (order, destination operation type): reuse, create, or reject.
-
-    A line's operation type defaults to its order's; only stockable and
-    consumable goods need a receipt. An order's single open receipt of that
-    type is reused, none means a new one, several reject the pair. A drop-ship
-    address replaces the type's destination.
+                           operation_type: DataFrame, stock_move: DataFrame) -> DataFrame:
+    """One receipt per (confirmed order, operation type of its lines): reuse, create, or reject.
+
+    The order's open picking into the type's depot is reused, none means a new receipt, and
+    several reject the pair. The goods of a drop-shipped order go to its own location instead
+    of the type's. ``scheduled`` is the earliest planned date, null if no line has one.
     """
-    now = now if now is not None else F.current_timestamp().cast("timestamp_ntz")
-    goods = product.where(F.col("type").isin(*GOODS)).select(F.col("id").alias("product_id"))
-    po = purchase_order.select(F.col("id").alias("order_id"), F.col("picking_type_id").alias("po_type"),
-                               "dest_address_id", "partner_id")
-    lines = (purchase_line.join(goods, "product_id", "left_semi").join(po, "order_id")
-             .select("order_id", F.coalesce("picking_type_id", "po_type").alias("picking_type_id"),
-                     F.coalesce("date_planned", now).alias("date_planned"), "dest_address_id",
-                     "partner_id"))
-    pairs = lines.groupBy("order_id", "picking_type_id").agg(
-        F.min("date_planned").alias("scheduled"), F.first("dest_address_id").alias("dest_address_id"),
-        F.first("partner_id").alias("partner_id"))
-    open_r = (picking.where(F.col("state").isin(*OPEN_PICKING))
-              .groupBy(F.col("purchase_order_id").alias("order_id"), "picking_type_id")
-              .agg(F.count(F.lit(1)).alias("n_open"), F.min("id").alias("open_id")))
-    types = picking_type.select(F.col("id").alias("picking_type_id"), "warehouse_id",
-                                F.col("dest_location_id").alias("type_dest"))
-    j = pairs.join(open_r, ["order_id", "picking_type_id"], "left").join(types, "picking_type_id", "left")
-    n = F.coalesce(F.col("n_open"), F.lit(0))
-    vendor = vendor_location if vendor_location is not None else F.col("partner_id")
-    action = (F.when(n > 1, F.lit("reject"))
-              .when(n == 1, F.lit("reuse"))
-              .when(vendor.isNull(), F.lit("reject"))
-              .otherwise(F.lit("create")))
-    reason = (F.when(n > 1, F.lit("several open receipts"))
-              .when((n == 0) & vendor.isNull(), F.lit("no vendor location")))
-    return j.select("order_id", "picking_type_id", "warehouse_id", action.alias("action"),
-                    F.when(n == 1, F.col("open_id")).alias("picking_id"),
-                    F.coalesce(F.col("dest_address_id"), F.col("type_dest")).alias("dest_location_id"),
-                    "scheduled", reason.alias("reason"))
-
-
-def purchase_open_quantity(purchase_line: DataFrame, moves: DataFrame, units: DataFrame,
-                           product: DataFrame, propagate_uom: bool = False) -> DataFrame:
-    """A new move for each line's ordered quantity not yet covered by its live moves.
-
-    ``moves`` are (purchase_line_id, quantity, uom_id, state, dest_usage); cancelled
-    moves and returns to the supplier do not count. Each move is converted to the
-    line's unit before summing.
+    types = operation_type.select(F.col("id").alias("operation_type_id"), "warehouse_id",
+                                  F.col("dest_location_id").alias("type_location_id"))
+    lines = _goods_lines(purchase_order, purchase_line, product).join(types, "operation_type_id", "left")
+    wanted = lines.groupBy("order_id", "operation_type_id").agg(
+        F.min("warehouse_id").alias("warehouse_id"), F.min("date_planned").alias("scheduled"),
+        F.min(F.coalesce("drop_ship_location_id", "type_location_id")).alias("dest_location_id"))
+    pending = stock_move.where(F.col("state").isin(*PENDING) & F.col("picking_id").isNotNull())
+    moves = stock_move.where(F.col("picking_type_code") == "incoming").select(
+        F.col("id").alias("move_id"), "picking_id", "warehouse_id")
+    linked = lines.select("order_id", "operation_type_id", "warehouse_id", F.explode("move_ids").alias("move_id"))
+    receipts = (linked.join(moves, ["move_id", "warehouse_id"])
+                .join(pending.select("picking_id").distinct(), "picking_id", "left_semi")
+                .select("order_id", "operation_type_id", "picking_id").distinct()
+                .groupBy("order_id", "operation_type_id")
+                .agg(F.count(F.lit(1)).alias("open"), F.min("picking_id").alias("picking_id")))
+    found = F.coalesce("open", F.lit(0))
+    return wanted.join(receipts, ["order_id", "operation_type_id"], "left").select(
+        "order_id", "operation_type_id", "warehouse_id",
+        F.when(found > 1, "reject").when(found == 1, "reuse").otherwise("create").alias("action"),
+        F.when(found == 1, F.col("picking_id")).alias("picking_id"), "dest_location_id", "scheduled",
+        F.when(found > 1, "several open receipts").alias("reason"))
+
+
+def purchase_open_quantity(purchase_order: DataFrame, purchase_line: DataFrame, product: DataFrame,
+                           stock_move: DataFrame) -> DataFrame:
+    """A new move for what each line of a confirmed order still lacks.
+
+    Moves made for the line count, done or pending, each converted to the line's unit;
+    cancelled ones and returns to the vendor do not. ``open_qty`` is in the line's unit,
+    ``move_qty`` in the product's.
     """
-    u_src = units.select(F.col("id").alias("uom_id"), F.col("factor").alias("src_factor"))
-    line_units = purchase_line.select(F.col("id").alias("purchase_line_id"),
-                                      F.col("uom_id").alias("line_uom"))
-    lu = units.select(F.col("id").alias("line_uom"), F.col("factor").alias("line_factor"),
-                      F.col("rounding").alias("line_rounding"))
-    live = (moves.where((F.col("state") != "cancel") & (F.col("dest_usage") != "supplier"))
-            .join(u_src, "uom_id", "left").join(line_units, "purchase_line_id").join(lu, "line_uom", "left")
-            .select("purchase_line_id", convert(F.col("quantity"), F.col("src_factor"),
-                                                F.col("line_factor"), F.col("line_rounding")).alias("q")))
-    moved = live.groupBy("purchase_line_id").agg(F.sum("q").alias("moved"))
-    pu = product.select(F.col("id").alias("product_id"), F.col("uom_id").alias("product_uom"))
-    pl = (purchase_line.select(F.col("id").alias("purchase_line_id"), "order_id", "product_id",
-                               "quantity", F.col("uom_id").alias("line_uom"), "date_planned")
-          .join(moved, "purchase_line_id", "left").join(pu, "product_id", "left").join(lu, "line_uom", "left"))
-    remaining = (F.col("quantity") - F.coalesce(F.col("moved"), F.lit(0))).cast(QTY)
-    target_uom = F.col("line_uom") if propagate_uom else F.col("product_uom")
-    pf = units.select(F.col("id").alias("target_uom"), F.col("factor").alias("t_factor"),
-                      F.col("rounding").alias("t_rounding"))
-    out = pl.where(remaining > 0).select("purchase_line_id", "order_id", "product_id",
-                                         remaining.alias("open_qty"), target_uom.alias("target_uom"),
-                                         "line_factor", "date_planned")
-    out = out.join(pf, "target_uom", "left")
-    return out.select("purchase_line_id", "order_id", "product_id", "open_qty",
-                      convert(F.col("open_qty"), F.col("line_factor"), F.col("t_factor"),
-                              F.col("t_rounding")).alias("quantity"),
-                      F.col("target_uom").alias("uom_id"), "date_planned")
-
-
-def purchase_statement(purchase_order: DataFrame, purchase_line: DataFrame, product: DataFrame,
-                       picking_type: DataFrame) -> DataFrame:
-    """Numbered order lines with destination depot and amounts, and a total row per order.
+    lines = _goods_lines(purchase_order, purchase_line, product)
+    live = copies_once(stock_move.where((F.col("state") != "cancel") & (F.col("dest_usage") != "supplier"))
+                       .select(F.col("id").alias("move_id"), "quantity", "uom_id"))
+    live = live.join(unit_factors(product), "uom_id", "left").select(
+        "move_id", F.col("quantity").alias("moved"), "unit_factor")
+    moved = (lines.select("purchase_line_id", "uom_factor", "uom_rounding", F.explode("move_ids").alias("move_id"))
+             .distinct().join(live, "move_id")
+             .groupBy("purchase_line_id").agg(F.sum(convert(
+                 F.col("moved"), F.coalesce("unit_factor", "uom_factor"), F.col("uom_factor"),
+                 F.col("uom_rounding"))).alias("moved")))
+    missing = (F.col("quantity") - F.coalesce("moved", F.lit(0))).cast(QTY)
+    open_ = lines.join(moved, "purchase_line_id", "left").withColumn("open_qty", half_up_to_step(missing, F.col("uom_rounding")))
+    move_qty = F.when(F.col("uom_id") == F.col("product_uom_id"), F.col("open_qty")).otherwise(convert(
+        F.col("open_qty"), F.col("uom_factor"), F.col("product_factor"), F.col("product_rounding")))
+    return open_.where("open_qty > 0").select(
+        "purchase_line_id", "order_id", "product_id", "operation_type_id", "open_qty",
+        move_qty.alias("move_qty"), F.col("product_uom_id").alias("uom_id"), "drop_ship_location_id", "date_planned")
+
+
+def purchase_statement(purchase_line: DataFrame, product: DataFrame, operation_type: DataFrame) -> DataFrame:
+    """Numbered order lines with the depot each goes to and amounts, and a total row per order.
 
     ``*_shown`` columns are the printed integers (truncated); totals are summed
     from the exact amounts before truncation.
     """
-    types = picking_type.select(F.col("id").alias("type_id"), "warehouse_id")
-    po = purchase_order.select(F.col("id").alias("order_id"), F.col("picking_type_id").alias("po_type"))
-    prod = product.select(F.col("id").alias("product_id"), "default_code", "dimension")
-    lines = (purchase_line.join(po, "order_id")
-             .withColumn("type_id", F.coalesce("picking_type_id", "po_type"))
-             .join(types, "type_id", "left").join(prod, "product_id", "left"))
+    types = operation_type.select(F.col("id").alias("operation_type_id"), F.col("warehouse_id").alias("depot_id"))
+    names = product.select(F.col("id").alias("product_id"), "default_code", "dimension")
     subtotal = money(F.col("quantity") * F.col("price_unit"))
     tax = tax_amount(subtotal, F.col("tax_ids"))
-    from quayside.operators.numbering import number_within_groups
-    lines = number_within_groups(lines, ["order_id"], ["id"], "line_no")
-    rows = lines.select("order_id", "line_no",
-                        F.col("id").alias("purchase_line_id"), "default_code", "dimension",
-                        "quantity", F.col("warehouse_id").alias("depot_id"),
-                        subtotal.alias("subtotal"), tax.alias("tax"),
-                        money(subtotal + tax).alias("total"), F.lit(False).alias("is_total"))
-    totals = rows.groupBy("order_id").agg(
-        F.sum("subtotal").cast(MONEY).alias("subtotal"), F.sum("tax").cast(MONEY).alias("tax"),
-        F.sum("total").cast(MONEY).alias("total")).select(
-        "order_id", F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("bigint").alias("purchase_line_id"), F.lit(None).cast("string").alias("default_code"),
-        F.lit(None).cast("string").alias("dimension"), F.lit(None).cast(QTY).alias("quantity"),
-        F.lit(None).cast("bigint").alias("depot_id"), "subtotal", "tax", "total", F.lit(True).alias("is_total"))
-    out = rows.unionByName(totals)
+    lines = purchase_line.select("order_id", F.col("id").alias("purchase_line_id"), "product_id", "operation_type_id",
+                                 "quantity", subtotal.alias("subtotal"), tax.alias("tax"),
+                                 money(subtotal + tax).alias("total"))
+    numbered = number_within_groups(lines, ["order_id"], ["purchase_line_id"], "line_no")
+    rows = numbered.join(types, "operation_type_id", "left").join(names, "product_id", "left").select(
+        "order_id", "line_no", "purchase_line_id", "default_code", "dimension", "quantity", "depot_id",
+        "subtotal", "tax", "total", F.lit(False).alias("is_total"))
+    totals = lines.groupBy("order_id").agg(*[F.sum(c).cast(MONEY).alias(c) for c in ("subtotal", "tax", "total")])
+    out = rows.unionByName(totals.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
     return out.select("*", *[F.format_number(F.col(c).cast("bigint"), 0).alias(f"{c}_shown")
                              for c in ("subtotal", "tax", "total")])
+
+
+def parts_to_buy(repair_order: DataFrame, work_order: DataFrame, product: DataFrame, stock_move: DataFrame,
+                 operation_type: DataFrame, open_quantity: DataFrame) -> DataFrame:
+    """Per depot, the stockable parts that open work orders need beyond stock and deliveries.
+
+    ``open_quantity`` is the result of ``purchase_open_quantity``; drop-shipped goods never reach a
+    depot. Sums are exact and rounded half-up at the end; stock on hand can be negative.
+    """
+    orders = repair_order.where(F.col("state").isin("approved", "planned", "in_progress")).select(
+        F.col("id").alias("order_id"), "warehouse_id")
+    goods = product.where(F.col("type") == "product").select(
+        F.col("id").alias("product_id"), "standard_price", F.col("uom_id").alias("own_uom_id"), "uom_factor")
+    needed = (work_order.where(F.col("state").isin("new", "assigned")).select("order_id", F.explode("materials").alias("m"))
+              .join(orders, "order_id")
+              .groupBy("warehouse_id", F.col("m.product_id").alias("product_id"), F.col("m.uom_id").alias("uom_id"))
+              .agg(F.sum(F.coalesce("m.quantity", F.lit(0))).cast("decimal(20,4)").alias("quantity")))
+    in_own_unit = F.when((F.col("uom_id") == F.col("own_uom_id")) | F.col("unit_factor").isNull(), F.col("quantity")).otherwise(
+        F.col("quantity") * F.col("uom_factor").cast("decimal(12,6)") / F.col("unit_factor").cast("decimal(12,6)"))
+    demand = (needed.join(goods, "product_id").join(unit_factors(product), "uom_id", "left")
+              .groupBy("warehouse_id", "product_id", "standard_price").agg(F.sum(in_own_unit).alias("demand")))
+
+    into, out_of = F.col("dest_usage") == "internal", F.col("src_usage") == "internal"
+    done = F.col("state") == "done"
+    coming = F.col("state").isin(*PENDING) & (F.col("src_usage") == "supplier") & into
+    moves = copies_once(stock_move.where((done & (into | out_of)) | coming).select(
+        "id", "warehouse_id", "product_id", "quantity", "state", "src_usage", "dest_usage"))
+    none = F.lit(0).cast(QTY)
+    on_hand = F.when(done, F.when(into, F.col("quantity")).otherwise(none) - F.when(out_of, F.col("quantity")).otherwise(none))
+    types = operation_type.select(F.col("id").alias("operation_type_id"), "warehouse_id")
+    ordered = open_quantity.where("drop_ship_location_id is null").join(types, "operation_type_id").select(
+        "warehouse_id", "product_id", none.alias("on_hand"), F.col("move_qty").alias("incoming"))
+    supply = (moves.select("warehouse_id", "product_id", F.coalesce(on_hand, none).alias("on_hand"),
+                           F.when(coming, F.col("quantity")).otherwise(none).alias("incoming"))
+              .unionByName(ordered).groupBy("warehouse_id", "product_id")
+              .agg(F.sum("on_hand").alias("on_hand"), F.sum("incoming").alias("incoming")))
+    have, due = (F.coalesce(c, F.lit(0)) for c in ("on_hand", "incoming"))
+    buy = F.greatest(F.col("demand") - have - due, F.lit(0)).cast("decimal(24,9)")
+    return demand.join(supply, ["warehouse_id", "product_id"], "left").select(
+        "warehouse_id", "product_id", F.round("demand", 4).cast(WIDE_QTY).alias("demand"),
+        have.cast(WIDE_QTY).alias("on_hand"), due.cast(WIDE_QTY).alias("incoming"),
+        F.round(buy, 4).cast(WIDE_QTY).alias("to_buy"),
+        F.round(buy * F.col("standard_price").cast("decimal(13,4)"), 2).cast("decimal(28,2)").alias("cost"))

@@ -230,20 +230,75 @@ def order_completion(repair_order: DataFrame, work_order: DataFrame) -> DataFram
                     .otherwise(F.lit("in_progress")).alias("new_state"))
 
 
-def depot_operation_types(repair_order: DataFrame, picking_type: DataFrame) -> DataFrame:
-    """Each order's depot repair-issue and repair-return operation types (lowest id of each).
+def depot_operations(operation_type: DataFrame) -> DataFrame:
+    """Each depot's first issue and return operation of repairs; null where it has none.
 
-    ``picking_type`` rows are (id, warehouse_id, repair, return_repair,
-    src_usage, dest_usage): issues move stock from internal to production,
-    returns from production back to internal.
+    Issues move stock from internal to production, returns from production back to internal.
     """
     issue = (F.col("repair") & (F.col("src_usage") == "internal")
              & (F.col("dest_usage") == "production"))
     ret = (F.col("return_repair") & (F.col("src_usage") == "production")
            & (F.col("dest_usage") == "internal"))
-    per_depot = picking_type.groupBy("warehouse_id").agg(
+    return operation_type.groupBy("warehouse_id").agg(
         F.min(F.when(issue, F.col("id"))).alias("repair_operation_id"),
         F.min(F.when(ret, F.col("id"))).alias("return_operation_id"))
+
+
+def depot_operation_types(repair_order: DataFrame, operation_type: DataFrame) -> DataFrame:
+    """Each order with its depot's first repair-issue and repair-return operation types."""
     return repair_order.select(F.col("id").alias("order_id"), "warehouse_id").join(
-        per_depot, "warehouse_id", "left").select("order_id", "warehouse_id", "repair_operation_id",
-                                                  "return_operation_id")
+        depot_operations(operation_type), "warehouse_id", "left").select(
+        "order_id", "warehouse_id", "repair_operation_id", "return_operation_id")
+
+
+def items_to_finish(repair_order: DataFrame, work_order: DataFrame, product: DataFrame, stock_move: DataFrame) -> DataFrame:
+    """Open work orders of orders in progress: whether each starts now, and gets its parts moved.
+
+    ``starts`` marks new and assigned ones, ``moves`` those of them without parts returned from
+    production so far, and ``unplaced`` and ``unused`` those whose materials lack a source
+    location or an actual quantity.
+    """
+    orders = repair_order.where(F.col("state") == "in_progress").select(F.col("id").alias("order_id"))
+    starts = F.col("state").isin("new", "assigned")
+    items = (work_order.where(F.col("state").isin("new", "assigned", "in_progress")).join(orders, "order_id", "left_semi")
+             .select(F.col("id").alias("work_order_id"), "order_id", "mechanic1_id", "materials", starts.alias("starts"),
+                     (starts & F.exists("materials", lambda m: m["src_location_id"].isNull())).alias("unplaced")))
+    unused = (items.select("work_order_id", F.explode("materials").alias("m"))
+              .where(F.coalesce(F.col("m.actual_quantity") <= 0, F.lit(True)))
+              .select("work_order_id", F.col("m.product_id").alias("product_id"))
+              .join(_stockable(product), "product_id", "left_semi")
+              .select("work_order_id", F.lit(True).alias("unused")).distinct())
+    returned = (stock_move.where((F.col("src_usage") == "production") & F.col("work_order_id").isNotNull())
+                .select("work_order_id", F.lit(True).alias("returned")).distinct())
+    no = F.lit(False)
+    return (items.drop("materials").join(unused, "work_order_id", "left").join(returned, "work_order_id", "left")
+            .select("work_order_id", "order_id", "mechanic1_id", "starts", F.coalesce("unplaced", no).alias("unplaced"),
+                    F.coalesce("unused", no).alias("unused"), (F.col("starts") & F.col("returned").isNull()).alias("moves")))
+
+
+def finish_all_items(items: DataFrame, repair_order: DataFrame, work_order: DataFrame,
+                     operation_type: DataFrame) -> DataFrame:
+    """Outcome per order of finishing all its ``items_to_finish``, or the first reason against it.
+
+    An order with a reason stays as it is. The others go to review when QC staff is known, if
+    need be the first mechanic, and no rework still waits for its check.
+    """
+    totals = items.groupBy("order_id").agg(
+        F.count_if("starts").alias("started"), F.count(F.lit(1)).alias("finished"), F.count_if("moves").alias("moved"),
+        F.bool_or("unplaced").alias("unplaced"), F.bool_or("unused").alias("unused"),
+        F.min_by("mechanic1_id", F.when(F.col("mechanic1_id").isNotNull(), F.col("work_order_id"))).alias("mechanic"))
+    unchecked = work_order.where((F.col("state") == "rework") & F.col("qc_status").isNull()).select(
+        "order_id", F.lit(True).alias("unchecked")).distinct()
+    orders = repair_order.select(F.col("id").alias("order_id"), "warehouse_id", "qc_staff_id")
+    reason = (F.when(F.col("return_operation_id").isNull(), "no return operation")
+              .when(F.col("repair_operation_id").isNull(), "no issue operation")
+              .when(F.col("unplaced"), "missing source location")
+              .when(F.col("unused"), "zero actual quantity"))
+    found = (totals.join(orders, "order_id").join(depot_operations(operation_type), "warehouse_id", "left")
+             .join(unchecked, "order_id", "left").withColumn("reason", reason))
+    goes = F.col("reason").isNull()
+    staff = F.when(goes, F.coalesce("qc_staff_id", "mechanic")).otherwise(F.col("qc_staff_id"))
+    counts = [F.when(goes, F.col(c)).otherwise(0).cast("int").alias(c) for c in ("started", "finished", "moved")]
+    return found.select("order_id", "reason", *counts, staff.alias("qc_staff_id"),
+                        F.when(goes & staff.isNotNull() & F.col("unchecked").isNull(), "to_review")
+                        .otherwise("in_progress").alias("new_state"))

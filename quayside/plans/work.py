@@ -78,6 +78,22 @@ def order_completion(spark: SparkSession, base: str) -> DataFrame:
                                read_table(spark, base, "work_order"))
 
 
+def depot_operation_types(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's depot issue and return operation types."""
+    return wk.depot_operation_types(read_table(spark, base, "repair_order"), read_table(spark, base, "operation_type"))
+
+
+def _items_to_finish(spark: SparkSession, base: str) -> DataFrame:
+    return wk.items_to_finish(*[read_table(spark, base, t) for t in (
+        "repair_order", "work_order", "product", "stock_move")])
+
+
+def finish_all_items(spark: SparkSession, base: str) -> DataFrame:
+    """What finishing all repair items does to each order in progress, or why it cannot."""
+    return wk.finish_all_items(_items_to_finish(spark, base), *[read_table(spark, base, t) for t in (
+        "repair_order", "work_order", "operation_type")])
+
+
 def repair_hours_model(spark: SparkSession, base: str) -> DataFrame:
     """Predicted repair hours of held-out finished work orders (ids divisible by 5).
 
@@ -112,3 +128,36 @@ def publish_work_orders(spark: SparkSession, base: str, out_dir: str) -> DataFra
     publish(spark, out_dir, key, {"work_order": work_orders, "work_material": materials,
                                   "order_update": approved})
     return read_published(spark, out_dir, "work_order").where(F.col("run") == key)
+
+
+def publish_finished_items(spark: SparkSession, base: str, out_dir: str, finished_at: str) -> DataFrame:
+    """Finish all items of orders in progress at ``finished_at`` and write what changes.
+
+    That is the work orders, issue and return moves of those that get their parts moved, the issue
+    moves completed, the orders' new states and the parts spent. Orders finished before are left out.
+    """
+    from pyspark.sql import functions as F
+    from quayside.plans.publish import next_run_key, not_published, publish, read_published
+    now = F.lit(finished_at).cast("timestamp_ntz")
+    work_order, product = read_table(spark, base, "work_order"), read_table(spark, base, "product")
+    outcome = not_published(finish_all_items(spark, base).where("reason is null"), out_dir, "finished_order", ["order_id"])
+    items = _items_to_finish(spark, base).join(outcome, "order_id", "left_semi")
+    moving = items.where("moves").select(F.col("work_order_id").alias("id"))
+    done = work_order.withColumn("state", F.lit("done"))
+    moved = done.join(moving, "id", "left_semi")
+    finished = done.join(items.select(F.col("work_order_id").alias("id"), "starts"), "id")
+    pending = read_table(spark, base, "stock_move").where(
+        (F.col("dest_usage") == "production") & F.col("state").isin("draft", "confirmed", "assigned"))
+    key = next_run_key(spark, out_dir, "finish_all_items")
+    publish(spark, out_dir, key, {
+        "finished_work_order": finished.select(
+            F.col("id").alias("work_order_id"), "order_id", "state",
+            F.when(F.col("starts"), now).otherwise(F.coalesce("start_time", now)).alias("start_time"), now.alias("end_time")),
+        "issue_move": wk.material_issue_moves(moved, product),
+        "return_move": wk.material_return_moves(moved, read_table(spark, base, "tariff_line"), product),
+        "completed_move": pending.join(items.select("work_order_id"), "work_order_id", "left_semi")
+        .select(F.col("id").alias("move_id"), "work_order_id", F.lit("done").alias("state")).distinct(),
+        "parts_spent": wk.parts_spend(finished, product, read_table(spark, base, "repair_order")),
+        "finished_order": outcome.select("order_id", F.col("new_state").alias("state"), "qc_staff_id", F.when(
+            F.col("new_state") == "to_review", now).alias("completion_date"))})
+    return read_published(spark, out_dir, "finished_order").where(F.col("run") == key)

@@ -22,6 +22,9 @@ TABLES = {
     "work_order": "id",
     "stock_move": "id",
     "call_log": "id",
+    "operation_type": "id",
+    "purchase_order": "id",
+    "purchase_line": "id",
 }
 
 

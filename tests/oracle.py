@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("repair_code", "partner", "product", "tariff", "tariff_line", "tariff_sheet",
-          "repair_order", "damage", "estimate", "work_order", "stock_move", "call_log")
+          "repair_order", "damage", "estimate", "work_order", "stock_move", "call_log", "operation_type",
+          "purchase_order", "purchase_line")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

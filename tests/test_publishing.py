@@ -107,3 +107,11 @@ def test_copies_and_imports_share_no_ids(spark, medium):
     assert ids.agg(F.min("id"), F.max("id")).first()[:] == (top + 1, top + sum(added))
     materials = read_published(spark, out, "tariff_material").select("material_id")
     assert materials.count() == materials.distinct().count()
+
+
+def test_items_are_finished_once(spark, medium):
+    out = tempfile.mkdtemp(prefix="finish-")
+    first = work.publish_finished_items(spark, medium, out, "2025-01-01 08:00:00").count()
+    assert first > 0 and work.publish_finished_items(spark, medium, out, "2025-01-02 08:00:00").count() == 0
+    done = read_published(spark, out, "finished_work_order")
+    assert done.count() == work.finish_all_items(spark, medium).agg(F.sum("finished")).first()[0]

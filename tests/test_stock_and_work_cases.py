@@ -108,3 +108,12 @@ def test_decimal_text_keeps_one_fraction_digit(spark):
     df = spark.createDataFrame([(D("20"),), (D("10.9"),), (D("2.25"),), (D("0"),)], "v decimal(18,4)")
     got = [r[0] for r in df.select(wk.decimal_text(F.col("v"))).collect()]
     assert got == ["20.0", "10.9", "2.25", "0.0"]
+
+
+def test_photos_are_accepted_up_to_the_limit(spark):
+    from quayside.operators import exchange as ex
+    slots = [{"slot": i, "file_name": None if i == 2 else f"{i}.jpg", "size_bytes": 1} for i in (5, 4, 3, 2, 1)]
+    damage = table(spark, "damage", [{"id": 1, "photo_slots": slots}, {"id": 2, "photo_slots": slots[:1]}])
+    stored = spark.createDataFrame([(1,)] * 3, "damage_id bigint")
+    got = {(r.damage_id, r.slot): r.accepted for r in ex.evidence_cap(stored, damage).collect()}
+    assert got == {(1, 1): True, (1, 3): True, (1, 4): False, (1, 5): False, (2, 5): True}
