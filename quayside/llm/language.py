@@ -7,8 +7,10 @@ judged by its longest character n-grams that are known, from four characters dow
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,43 +34,54 @@ class LanguageModel:
     grams: dict[str, np.ndarray]
 
     def __post_init__(self) -> None:
+        # Row 0 stands for words of which nothing is known.
+        self._table = np.array([np.zeros(len(self.languages)), *self.words.values(), *self.grams.values()])
+        self._word_row = {x: i for i, x in enumerate(self.words, 1)}
+        self._gram_row = {x: i for i, x in enumerate(self.grams, 1 + len(self.words))}
+        self._forget()
+
+    def _forget(self) -> None:
         self._recall: dict[str, int] = {}
         self._scores = np.zeros((0, len(self.languages)))
 
-    def __getstate__(self) -> tuple:
-        return self.languages, self.words, self.grams
-
-    def __setstate__(self, state: tuple) -> None:
-        self.languages, self.words, self.grams = state
-        self.__post_init__()
+    def __reduce__(self) -> tuple:
+        return LanguageModel, (self.languages, self.words, self.grams)
 
-    def word_score(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return known
-        word = f"^{word}$"
+    def _evidence(self, word: str) -> list[int]:
+        """Rows of the table that speak for a word: its own, or those of its longest known n-grams."""
+        if known := self._word_row.get(word):
+            return [known]
+        word, row = f"^{word}$", self._gram_row.get
         for n in range(_LONGEST, 0, -1):
-            found = [self.grams[g] for i in range(len(word) - n + 1) if (g := word[i:i + n]) in self.grams]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            if found := [x for i in range(len(word) - n + 1) if (x := row(word[i:i + n]))]:
+                return found
+        return [0]
+
+    def _word_scores(self, words: list[str]) -> np.ndarray:
+        """Mean of the evidence of each word."""
+        rows = [self._evidence(x) for x in words]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        every = np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())
+        return np.add.reduceat(self._table[every], np.cumsum(sizes) - sizes) / sizes[:, None]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its probability; ``und`` with 0 for text without letters."""
-        words = _WORD.findall((text or "").lower())
+        words = Counter(_WORD.findall((text or "").lower()))
         if not words or not self.languages:
             return "und", 0.0
-        if new := {x for x in words if x not in self._recall}:
+        if new := [x for x in words if x not in self._recall]:
             if len(self._recall) + len(new) > _MEMORY:
-                self.__post_init__()
-                new = set(words)
+                self._forget()
+                new = list(words)
             before = len(self._recall)
             self._recall.update(zip(new, range(before, before + len(new))))
             while len(self._scores) < len(self._recall):
                 self._scores = np.concatenate([self._scores, np.zeros((len(self._scores) + 1000, len(self.languages)))])
-            self._scores[before:len(self._recall)] = [self.word_score(x) for x in new]
+            self._scores[before:len(self._recall)] = self._word_scores(new)
         at = np.fromiter(map(self._recall.__getitem__, words), np.int64, len(words))
         # Neighbouring words depend on each other, so evidence grows with the root of their number.
-        total = self._scores[at].sum(axis=0) / np.sqrt(len(words))
+        times = np.fromiter(words.values(), np.int64, len(words))
+        total = times @ self._scores[at] / np.sqrt(times.sum())
         share = np.exp(total - total.max())
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
