@@ -121,8 +121,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     for more in grams[1:]:
         every = every.unionByName(more)
     languages, known = _relative_logs(words, "word", most_words, 0.5)
-    return LanguageModel(languages, known, _relative_logs(
-        every.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")), "gram", most_grams, 0.5)[1])
+    counts = staged(every.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")), "language-grams")
+    return LanguageModel(languages, known, _relative_logs(counts, "gram", most_grams, 0.5)[1])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
