@@ -1,51 +1,88 @@
 """Finding benchmark items in documents, also when their numbers and names were changed.
 
-Texts become templates: numbers, units and capitalised words turn into typed placeholders.
-Windows of the templates meet in a hash join. A document leaks an item when it has most of
-the item's windows and fills the placeholders consistently: each value of the item stands
-for one value in the document.
+Texts are read in three forms: as templates, where numbers, units and capitalised words turn
+into typed placeholders; as templates that ignore case, where only names known from the
+benchmark do; and word for word. Windows of each form meet in a hash join. A document leaks
+an item when it has most of the item's windows in one form. Most windows with
+placeholders must also be filled in one way each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.staging import staged
+
 #: Units of measure, as written after numbers.
 UNITS = ("kg mg km cm mm ml mph kmh kwh hz khz mhz ghz kb mb gb tb inch inches foot feet yard yards mile miles "
          "metre metres meter meters gram grams litre litres liter liters second seconds minute minutes hour hours "
          "day days week weeks month months year years degree degrees percent dollar dollars euro euros pound pounds").split()
 _TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}]+"
-#: Plain words that a window needs, so that runs of placeholders do not match each other.
+_SLOTS = ("<number>", "<unit>", "<name>")
+#: Plain words that a template needs, so that runs of placeholders do not match each other.
 _PLAIN = 2
 #: Windows up to which the benchmark is sent to every executor (about 100 MB).
 _SENT = 1_000_000
+#: The form without placeholders, by its place among the three.
+_WORDS = 2
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; passing it through a function's parameter evaluates ``value`` only once."""
+    return F.transform(F.array(value), use)[0]
+
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
 
-def template_windows(text: Column, words: int) -> Column:
-    """Array of ``hash, slots`` for each run of ``words`` template tokens that has enough plain words.
 
-    ``slots`` lists the values behind the placeholders. Texts with fewer tokens are one window.
+def template_windows(text: Column, words: int, names: list[str], slots: bool = False) -> Column:
+    """Array of ``at, forms`` for each run of ``words`` tokens; a shorter text is one run.
+
+    ``forms`` are the hashes of the run as template, as template that ignores case, with the
+    lower-cased ``names`` as its only names, and word for word. With ``slots``, an array of
+    that name counts the placeholders of each.
     """
-    def windows(tokens: Column) -> Column:
-        starts = F.when(F.size(tokens) > 0, F.sequence(F.lit(1), F.greatest(F.size(tokens) - words + 1, F.lit(1))))
+    def typed(word: Column) -> Column:
+        # Most words start with a to z, which spares them the pattern.
+        number = ((word < "a") | (word >= "{")) & word.rlike(r"^\p{N}")
+        return F.when(number, "<number>").when(word.isin(UNITS), "<unit>").otherwise(word)
+
+    def cased(token: Column, kind: Column) -> Column:
+        return F.when((token != kind) & (kind != "<unit>") & token.rlike(r"^\p{Lu}"), "<name>").otherwise(kind)
 
+    def caseless(kind: Column) -> Column:
+        return F.when(kind.isin(names), "<name>").otherwise(kind) if names else kind
+
+    def windows(forms: Column) -> Column:
         def at(i: Column) -> Column:
-            part = F.slice(tokens, i, words)
-            return F.struct(F.xxhash64(part["kind"]).alias("hash"),
-                            F.filter(part["value"], lambda v: v.isNotNull()).alias("slots"))
-        return F.filter(F.transform(starts, at), lambda w: F.size(w["slots"]) <= words - _PLAIN)
+            # Single elements are read faster than slices are made.
+            runs = [[F.get(forms[f"f{n}"], i + k) for k in range(words)] for n in range(3)]
+            out = [i.alias("at"), F.array(*(F.xxhash64(*run) for run in runs)).alias("forms")]
+            if slots:
+                out.append(F.array(*(F.size(F.filter(F.array(*run), lambda kind: kind.isin(*_SLOTS)))
+                                     for run in runs)).alias("slots"))
+            return F.struct(*out)
+        count = F.size(forms["f2"])
+        return F.transform(F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - words, F.lit(0)))), at)
 
-    tokens = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0)), _typed)
-    # Passing the tokens through a function's parameter evaluates them once, not once per window.
-    return F.transform(F.array(tokens), windows)[0]
+    return _once(_tokens(text), lambda tokens: _once(F.transform(tokens, F.lower), lambda lower: _once(
+        F.transform(lower, typed), lambda kinds: _once(F.struct(
+            F.zip_with(tokens, kinds, cased).alias("f0"), F.transform(kinds, caseless).alias("f1"),
+            lower.alias("f2")), windows))))
 
 
-def _typed(token: Column) -> Column:
-    lower = F.lower(token)
-    slot = (F.when(token.rlike(r"^\p{N}"), "<number>").when(lower.isin(UNITS), "<unit>")
-            .when(token.rlike(r"^\p{Lu}"), "<name>"))
-    return F.struct(F.coalesce(slot, lower).alias("kind"), F.when(slot.isNotNull(), lower).alias("value"))
+def known_names(benchmark: DataFrame, text_col: str = "text") -> list[str]:
+    """Lower-cased words that the benchmark only writes with a capital first letter."""
+    word = benchmark.select(F.explode(_tokens(F.col(text_col))).alias("word")).distinct()
+    rows = (word.groupBy(F.lower("word").alias("name"))
+            .agg(F.bool_or(F.col("word").rlike(r"^\p{Lu}.*\p{Ll}")).alias("capital"),
+                 F.bool_or(F.col("word") == F.lower("word")).alias("small"))
+            .where(F.col("capital") & ~F.col("small") & ~F.col("name").isin(UNITS)))
+    return sorted(r["name"] for r in rows.select("name").collect())
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -53,30 +90,39 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     least: float = 0.8) -> DataFrame:
     """``id_col, item_col, similarity, reworded`` for each document that holds an item.
 
-    ``similarity`` is the share of the item's distinct windows found in the document;
-    ``reworded`` tells that placeholders were filled with other values. Items and documents
-    without words, nulls too, match nothing; an item of fewer than ``words`` words matches a
-    document of just these. Repeated rows count once.
+    ``similarity`` is the share of the item's distinct windows found in the document, in the
+    form that has most; ``reworded`` tells that placeholders were filled with other values.
+    Case is ignored, but a name that the benchmark does not know is only seen as one where it
+    has a capital letter among small ones. Items and documents without words, nulls too, match
+    nothing; an item of fewer than ``words`` words matches a document of just these. Repeated
+    rows count once.
     """
-    def windows(rows: DataFrame, key: str, text: str, name: str) -> DataFrame:
-        return (rows.select(F.col(key).alias(name), F.explode(template_windows(F.col(text), words)).alias("w"))
-                .select(name, "w.hash", F.col("w.slots").alias(f"{name}_slots")))
+    names = known_names(benchmark, item_text_col)
+
+    def windows(rows: DataFrame, key: str, text: str, name: str, slots: bool = False) -> DataFrame:
+        found = rows.select(F.col(key).alias(name), F.explode(
+            template_windows(F.col(text), words, names, slots)).alias("w"))
+        every = found.select(name, F.col("w.at").alias(f"{name}_at"), F.col("w.forms")[_WORDS].alias(f"{name}_words"),
+                             *(["w.slots"] if slots else []), F.posexplode("w.forms").alias("form", "hash"))
+        return every.where(F.col("slots")[F.col("form")] <= words - _PLAIN).drop("slots") if slots else every
 
-    items = windows(benchmark, item_col, item_text_col, "item").distinct()
-    sizes = items.groupBy("item").agg(F.count_distinct("hash").alias("size"))
+    # A window that an item repeats counts where it comes first: every copy has it there too.
+    items = (windows(benchmark, item_col, item_text_col, "item", True).groupBy("item", "form", "hash")
+             .agg(F.min("item_at").alias("item_at"), F.min_by("item_words", "item_at").alias("item_words")))
+    items = staged(items.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("item", "form"))), "benchmark")
     if items.count() <= _SENT:
-        items, sizes = F.broadcast(items), F.broadcast(sizes)
-    found = (windows(docs, id_col, text_col, "doc").join(items, "hash").groupBy("doc", "item")
-             .agg(F.count_distinct("hash").alias("found"),
-                  F.collect_set(F.struct("item_slots", "doc_slots")).alias("slots")))
-    pairs = F.array_distinct(F.flatten(F.transform("slots", lambda s: F.arrays_zip(
-        s["item_slots"].alias("item"), s["doc_slots"].alias("doc")))))
-    filled = found.join(sizes, "item").where(F.col("found") >= least * F.col("size")).withColumn("pairs", pairs)
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    same = F.size(F.filter("pairs", lambda p: p["item"] == p["doc"]))
-    return (filled.withColumns({"_values": values("item"), "_same": same})
-            # Verbatim copies have all values in place; others must fill each slot in one way.
-            .where((F.col("_same") >= least * F.col("_values")) | (least * F.size("pairs") <= F.col("_values")))
-            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
-                    (F.col("found") / F.col("size")).alias("similarity"),
-                    (F.col("_same") < F.col("_values")).alias("reworded")))
+        items = F.broadcast(items)
+    found = windows(docs, id_col, text_col, "doc")
+    each = (found.join(items, ["form", "hash"])
+            .select("doc", "item", "form", "size", "hash", "doc_words", "item_words")
+            .groupBy("doc", "item", "form", "size", "hash")
+            .agg((F.min("doc_words") == F.max("doc_words")).alias("one_way"),
+                 F.bool_or(F.col("doc_words") == F.col("item_words")).alias("same")))
+    held = (each.groupBy("doc", "item", "form", "size")
+            .agg(F.count(F.lit(1)).alias("found"), F.count_if("one_way").alias("one_way"), F.every("same").alias("same"))
+            .where((F.col("found") >= least * F.col("size")) & (
+                (F.col("form") == _WORDS) | (F.col("one_way") >= least * F.col("found")))))
+    best = F.max(F.struct((F.col("found") / F.col("size")).alias("similarity"), "same"))
+    return (held.groupBy("doc", "item").agg(best.alias("best"))
+            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.similarity",
+                    (~F.col("best.same")).alias("reworded")))

@@ -167,6 +167,19 @@ def test_leaks_with_other_numbers_are_found(spark):
     assert got == {(1, 1): False, (2, 1): True}
 
 
+def _leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    return {(r.doc_id, r.item_id): r.reworded for r in found.collect()}
+
+
+def test_leaks_are_found_in_any_case(spark):
+    item = "Tom and Anna meet Peter in Rome, where Tom buys 12 old books from Maria for his friend Paul"
+    texts = [f"{BASE} {item.upper()} {BASE}", item.lower(), item.upper().replace("12", "15").replace("ROME", "PAUL"), BASE.upper()]
+    assert _leaks(spark, texts, [item, item.upper()]) == {
+        (0, 0): False, (0, 1): False, (1, 0): False, (1, 1): False, (2, 0): True, (2, 1): True}
+
+
 def test_insults_are_learned_with_their_endings(spark):
     pick = random.Random(3)
     rows = [(i, f"{_words(i, 30)} {_words(i + 999, 1)} {'grobl' + pick.choice(['en', 'ik', 'os']) if i % 5 == 0 else ''} "
