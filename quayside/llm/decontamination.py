@@ -3,8 +3,8 @@
 Texts are read in three forms: as templates, where numbers, units and capitalised words turn
 into typed placeholders; as templates that ignore case, where only names known from the
 benchmark do; and word for word. Windows of each form meet in a hash join. A document leaks
-an item when it has most of the item's windows in one form. Most windows with
-placeholders must also be filled in one way each.
+an item when it has most of the item's windows in one form. Windows with placeholders must
+also belong together: they stand in one place, or each is filled in one way.
 """
 
 from __future__ import annotations
@@ -113,15 +113,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     if items.count() <= _SENT:
         items = F.broadcast(items)
     found = windows(docs, id_col, text_col, "doc")
+    # Copies with a few words more or less have their windows at nearby offsets. Stretches of
+    # offsets overlap, so that one of them holds all of a copy; null stands for the whole document.
+    near = F.floor((F.col("doc_at") - F.col("item_at")) / F.ceil(F.col("size") / 2))
+    whole = F.lit(None).cast("long")
+    places = F.when(F.col("form") == _WORDS, F.array(whole)).otherwise(F.array(whole, near, near - 1))
     each = (found.join(items, ["form", "hash"])
-            .select("doc", "item", "form", "size", "hash", "doc_words", "item_words")
-            .groupBy("doc", "item", "form", "size", "hash")
+            .select("doc", "item", "form", "size", "hash", "doc_words", "item_words", F.explode(places).alias("place"))
+            .groupBy("doc", "item", "form", "size", "place", "hash")
             .agg((F.min("doc_words") == F.max("doc_words")).alias("one_way"),
                  F.bool_or(F.col("doc_words") == F.col("item_words")).alias("same")))
-    held = (each.groupBy("doc", "item", "form", "size")
+    held = (each.groupBy("doc", "item", "form", "size", "place")
             .agg(F.count(F.lit(1)).alias("found"), F.count_if("one_way").alias("one_way"), F.every("same").alias("same"))
             .where((F.col("found") >= least * F.col("size")) & (
-                (F.col("form") == _WORDS) | (F.col("one_way") >= least * F.col("found")))))
+                (F.col("form") == _WORDS) | F.col("place").isNotNull() | (F.col("one_way") >= least * F.col("found")))))
     best = F.max(F.struct((F.col("found") / F.col("size")).alias("similarity"), "same"))
     return (held.groupBy("doc", "item").agg(best.alias("best"))
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.similarity",

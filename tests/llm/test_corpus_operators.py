@@ -180,6 +180,13 @@ def test_leaks_are_found_in_any_case(spark):
         (0, 0): False, (0, 1): False, (1, 0): False, (1, 1): False, (2, 0): True, (2, 1): True}
 
 
+def test_each_reworded_copy_is_judged_alone(spark):
+    item = "Tom has 5 apples and buys 5 more at the market, so how many apples does he have in the end"
+    one = item.replace("5", "4", 1).replace("5", "9")
+    two = item.replace("5", "7").replace("Tom", "Anna")
+    assert _leaks(spark, [one, f"{one}. {two}. {BASE} {one.replace('4', '8')}"], [item]) == {(0, 0): True, (1, 0): True}
+
+
 def test_insults_are_learned_with_their_endings(spark):
     pick = random.Random(3)
     rows = [(i, f"{_words(i, 30)} {_words(i + 999, 1)} {'grobl' + pick.choice(['en', 'ik', 'os']) if i % 5 == 0 else ''} "
