@@ -10,6 +10,7 @@ also belong together: they stand in one place, or each is filled in one way.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def _tokens(text: Column) -> Column:
 
 
 def template_windows(text: Column, words: int, names: list[str], slots: bool = False) -> Column:
-    """Array of ``at, forms`` for each run of ``words`` tokens; a shorter text is one run.
+    """Array of ``at, forms`` for each run of ``words`` tokens; shorter texts have none.
 
     ``forms`` are the hashes of the run as template, as template that ignores case, with the
     lower-cased ``names`` as its only names, and word for word. With ``slots``, an array of
@@ -67,7 +68,7 @@ def template_windows(text: Column, words: int, names: list[str], slots: bool = F
                                      for run in runs)).alias("slots"))
             return F.struct(*out)
         count = F.size(forms["f2"])
-        return F.transform(F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - words, F.lit(0)))), at)
+        return F.transform(F.when(count >= words, F.sequence(F.lit(0), count - words)), at)
 
     return _once(_tokens(text), lambda tokens: _once(F.transform(tokens, F.lower), lambda lower: _once(
         F.transform(lower, typed), lambda kinds: _once(F.struct(
@@ -94,25 +95,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     form that has most; ``reworded`` tells that placeholders were filled with other values.
     Case is ignored, but a name that the benchmark does not know is only seen as one where it
     has a capital letter among small ones. Items and documents without words, nulls too, match
-    nothing; an item of fewer than ``words`` words matches a document of just these. Repeated
+    nothing. An item of fewer than ``words`` words is one window of its own length. Repeated
     rows count once.
     """
     names = known_names(benchmark, item_text_col)
+    length = F.least(F.size(_tokens(F.col(item_text_col))), F.lit(words))
+    lengths = [r[0] for r in benchmark.select(length).distinct().collect() if r[0]] or [words]
 
-    def windows(rows: DataFrame, key: str, text: str, name: str, slots: bool = False) -> DataFrame:
+    def windows(rows: DataFrame, key: str, text: str, name: str, run: int, slots: bool = False) -> DataFrame:
         found = rows.select(F.col(key).alias(name), F.explode(
-            template_windows(F.col(text), words, names, slots)).alias("w"))
+            template_windows(F.col(text), run, names, slots)).alias("w"))
         every = found.select(name, F.col("w.at").alias(f"{name}_at"), F.col("w.forms")[_WORDS].alias(f"{name}_words"),
                              *(["w.slots"] if slots else []), F.posexplode("w.forms").alias("form", "hash"))
-        return every.where(F.col("slots")[F.col("form")] <= words - _PLAIN).drop("slots") if slots else every
+        return every.where(F.col("slots")[F.col("form")] <= F.greatest(
+            F.lit(run - _PLAIN), F.lit(0))).drop("slots") if slots else every
 
     # A window that an item repeats counts where it comes first: every copy has it there too.
-    items = (windows(benchmark, item_col, item_text_col, "item", True).groupBy("item", "form", "hash")
-             .agg(F.min("item_at").alias("item_at"), F.min_by("item_words", "item_at").alias("item_words")))
+    items = (reduce(DataFrame.unionByName, [
+        windows(benchmark.where(length == n), item_col, item_text_col, "item", n, True) for n in lengths])
+        .groupBy("item", "form", "hash").agg(F.min("item_at").alias("item_at"),
+                                             F.min_by("item_words", "item_at").alias("item_words")))
     items = staged(items.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("item", "form"))), "benchmark")
     if items.count() <= _SENT:
         items = F.broadcast(items)
-    found = windows(docs, id_col, text_col, "doc")
+    found = reduce(DataFrame.unionByName, [windows(docs, id_col, text_col, "doc", n) for n in lengths])
     # Copies with a few words more or less have their windows at nearby offsets. Stretches of
     # offsets overlap, so that one of them holds all of a copy; null stands for the whole document.
     near = F.floor((F.col("doc_at") - F.col("item_at")) / F.ceil(F.col("size") / 2))

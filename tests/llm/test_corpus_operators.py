@@ -187,6 +187,11 @@ def test_each_reworded_copy_is_judged_alone(spark):
     assert _leaks(spark, [one, f"{one}. {two}. {BASE} {one.replace('4', '8')}"], [item]) == {(0, 0): True, (1, 0): True}
 
 
+def test_short_items_are_found_within_longer_texts(spark):
+    texts = [f"{BASE} Who wrote the Iliad? {BASE}", "Tell me who wrote the book", "the Iliad", BASE]
+    assert _leaks(spark, texts, ["who wrote the iliad", "The Iliad"]) == {(0, 0): False, (0, 1): False, (2, 1): False}
+
+
 def test_insults_are_learned_with_their_endings(spark):
     pick = random.Random(3)
     rows = [(i, f"{_words(i, 30)} {_words(i + 999, 1)} {'grobl' + pick.choice(['en', 'ik', 'os']) if i % 5 == 0 else ''} "
