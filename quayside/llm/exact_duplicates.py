@@ -61,6 +61,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies that ``exact_duplicates`` drops."""
-    gone = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each text, also where rows or ids are repeated."""
+    found = exact_duplicates(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha")).agg(
+        F.bool_and("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    odd = staged(found.where("not _kept or _rows > 1"), "dropped-copies")
+    keyed = docs.withColumn("_text", F.sha2(normalized_text(F.col(text_col)), 256))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha"))
+    once = keyed.join(odd.where("_kept"), same, "left_semi").dropDuplicates([id_col, "_text"])
+    return keyed.join(odd, same, "left_anti").unionByName(once).select(docs.columns)

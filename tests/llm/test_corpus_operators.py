@@ -48,6 +48,12 @@ def test_a_text_that_most_rows_share_is_one_group(spark):
     assert found.count() == 2000 and found.select("group_size").distinct().collect()[0][0] == 2000
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "a"), (None, "c"), (None, "c"), (4, None), (4, "")]
+    left = exact_duplicates.without_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in left) == [("", 4), ("a", 1), ("b", 2), ("c", None)]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {i: set(near_duplicates.shingles(t)[0].tolist()) for i, t in enumerate(TEXTS)}
     want = {i: i for i in sets}
