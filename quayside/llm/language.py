@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.sampling import training_sample
@@ -113,10 +113,16 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     words = staged(training_sample(rows, sample, "text")
                    .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
                    .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
-    marked = F.concat(F.lit("^"), F.substring("word", 1, 100), F.lit("$"))
-    grams = [words.select("lang", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i, n=n: F.substr(marked, i, F.lit(n)))).alias("gram"))
-        for n in range(1, _LONGEST + 1)]
+    # Letters are read from an array: finding each n-gram in the word itself takes ever longer in long words.
+    letters = F.array(F.split(F.concat(F.lit("^"), "word", F.lit("$")), ""))
+
+    def runs(n: int) -> Column:
+        def at(x: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.greatest(F.size(x) - n, F.lit(0))),
+                               lambda i: F.concat(*(F.get(x, i + k) for k in range(n))))
+        return F.filter(F.transform(letters, at)[0], lambda gram: gram.isNotNull())
+
+    grams = [words.select("lang", F.explode(runs(n)).alias("gram")) for n in range(1, _LONGEST + 1)]
     every = grams[0]
     for more in grams[1:]:
         every = every.unionByName(more)

@@ -214,6 +214,12 @@ def test_unseen_words_back_off_to_their_letters(spark):
     assert [model.predict(t)[0] for t in ("balonimo", "kiremado", "12 !", None, "")] == ["x", "y", "und", "und", "und"]
 
 
+def test_letters_are_learned_from_all_of_a_long_word(spark):
+    rows = [("m" * 100 + end * 5, lang) for lang, end in (("x", "balo"), ("y", "kirem")) for _ in range(9)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert [model.predict(t)[0] for t in ("balonimo", "kiremado")] == ["x", "y"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for result in (exact_duplicates.exact_duplicates(none), near_duplicates.near_duplicates(none),
