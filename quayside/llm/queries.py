@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm import exact_duplicates as exact
 from quayside.llm import near_duplicates as near
-from quayside.llm import (decontamination, language, packing, repeated_passages, sharding, token_files,
-                          toxicity, url_rules)
+from quayside.llm import (decontamination, language, lexical_search, packing, repeated_passages, sharding,
+                          token_alignment, token_files, toxicity, url_rules, vector_search)
 from quayside.llm.staging import staged
 from quayside.session import shared_dir
 from quayside.sources.tables import read_table
@@ -99,3 +99,22 @@ def find_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the passages that occur earlier in the corpus."""
     cut = repeated_passages.repeated_passages(read_table(spark, base, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def rank_documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def align_document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How two tokenizers' ids of every document correspond, and how usual the links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, base, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return token_alignment.weigh_links(kept).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
