@@ -101,7 +101,7 @@ class ShardReader:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = 1, width: int = 2) -> DataFrame:
+                      text_col: str = "text", end_id: int = 1) -> DataFrame:
     """Encode ``docs`` into shards below ``folder``; gives ``shard, documents, tokens`` per shard.
 
     Documents are ordered by key, repeated keys too (a lookup finds the first). Null and empty
@@ -109,11 +109,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     that runs again writes the same files anew and puts them in place whole.
     """
     path = tokenizer or tokenizer_file()
-    kind = np.dtype(f"<u{width}")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, (store, root) = TaskContext.get().partitionId(), fs.FileSystem.from_uri(folder)
         encoder, keys, sizes = word_encoder(path), [], []
+        width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
+        kind = np.dtype(f"<u{width}")
         name, own = f"{root}/{shard:05d}", f"{root}/_{shard:05d}-{uuid4().hex}"
         with store.open_output_stream(f"{own}.ids") as out:
             for batch in batches:

@@ -9,16 +9,21 @@ the tokenizer might see differently go to the tokenizer whole.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 
-#: Pieces remembered before a worker starts anew (about 100 MB), and texts looked at together.
-_MEMORY, _TOGETHER = 800_000, 500
+#: Bytes that a worker spends on words it remembers, those that a word takes besides its
+#: letters and ids, and letters up to which it is worth remembering.
+_MEMORY, _ENTRY, _LONGEST = 100_000_000, 200, 60
+#: Characters of text that are looked at together, and new words encoded as one line.
+_TOGETHER, _LINE = 500_000, 200
 #: The start of special tokens, and control characters that only Python takes for white space.
 _UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+#: Marks that end a token of their own behind a letter or digit.
 _MARKS = ".,;:!?|*#%$&"
 
 
@@ -29,55 +34,60 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids = np.empty(0, "<u4")
-        self._ends = np.zeros(1, np.int64)
-
-    def _learn(self, texts: list[list[str]]) -> None:
-        new = list(set().union(*texts).difference(self._known))
-        if len(self._known) + len(new) > _MEMORY and self._known:
-            self._forget()
-            new = list(set().union(*texts))
-        # A word with a mark behind it is put together from the two, each encoded once.
-        whole, marked = [], []
-        for piece in new:
-            word = piece.rstrip(_MARKS)
-            (marked if word != piece and word[-1:].isalnum() else whole).append((piece, word))
-        parts = {x for piece, word in marked for x in (word, piece[len(word):])}
-        atoms = list(parts.union(piece for piece, _ in whole).difference(self._known))
-        encoded = [x.ids for x in self._tokenizer.encode_batch_fast(atoms, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(atoms))
-        self._add(atoms, sizes, np.fromiter(chain.from_iterable(encoded), "<u4", sizes.sum()))
-        rest = [(piece, word) for piece, word in marked if piece not in self._known]
-        at = np.fromiter((self._known[x] for piece, word in rest for x in (word, piece[len(word):])), np.int64, 2 * len(rest))
-        self._add([x for x, _ in rest], (self._ends[at + 1] - self._ends[at]).reshape(-1, 2).sum(axis=1), self._joined(at))
-
-    def _add(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
-        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
-        self._ids = np.concatenate([self._ids, ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        self.vocabulary = self._tokenizer.get_vocab_size()
+        self._last = np.zeros(self.vocabulary, bool)
+        self._last[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
+        self._known: dict[str, bytes] = {}
+        self._free = _MEMORY
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        return (array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _spelled(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters only, each of which ends with an id that says so."""
+        lines = [" ".join(words[i:i + _LINE]) for i in range(0, len(words), _LINE)]
+        raw = b"".join(self._ids(lines))
+        ends = (4 * np.flatnonzero(self._last[np.frombuffer(raw, np.uint32)]) + 4).tolist()
+        if len(ends) != len(words):
+            return dict(zip(words, self._ids(words)))
+        return {word: raw[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words; those with marks behind them are put together."""
+        stems = {x: stem for x in words if (stem := x.rstrip(_MARKS)) != x and stem[-1:].isalnum()}
+        parts = words.difference(stems).union(stems.values(), {x[len(stem):] for x, stem in stems.items()})
+        new = parts.difference(self._known)
+        words = [x for x in new if x.isalpha()]
+        others = list(new.difference(words))
+        found = self._spelled(words) | dict(zip(others, self._ids(others)))
+        self._known.update(found)
+        marked = {x: self._known[stem] + self._known[x[len(stem):]] for x, stem in stems.items()}
+        self._known.update(marked)
+        return found | marked
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        texts = iter(texts)
-        while some := list(islice(texts, _TOGETHER)):
-            some = [x or "" for x in some]
-            plain = [_is_latin(x) and not any(c in x for c in _UNUSUAL) for x in some]
-            pieces = [x.lower().split() if ok else [] for x, ok in zip(some, plain)]
-            self._learn(pieces)
-            for text, ok, parts in zip(some, plain, pieces):
-                if ok:
-                    yield self._joined(np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts)))
-                else:
-                    yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _joined(self, at: np.ndarray) -> np.ndarray:
-        begin = self._ends[at]
-        sizes = self._ends[at + 1] - begin
-        after = np.cumsum(sizes)
-        return self._ids[np.repeat(begin - after + sizes, sizes) + np.arange(after[-1] if len(at) else 0)]
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > _TOGETHER:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        words = [x.lower().split() if _is_latin(x) and not any(c in x for c in _UNUSUAL) else None for x in texts]
+        found = self._learn(set(chain.from_iterable(filter(None, words))).difference(self._known))
+        for text, parts in zip(texts, words):
+            raw = b"".join(self._ids([text]) if parts is None else map(self._known.__getitem__, parts))
+            yield np.frombuffer(raw, np.uint32)
+        for word in [x for x in found if len(x) > _LONGEST]:
+            del self._known[word], found[word]
+        self._free -= sum(map(len, found)) + sum(map(len, found.values())) + _ENTRY * len(found)
+        if self._free < 0:
+            # The usual words are soon learned again.
+            self._known, self._free = {}, _MEMORY
 
 
 def _is_latin(text: str) -> bool:

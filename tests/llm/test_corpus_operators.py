@@ -225,3 +225,25 @@ def test_empty_tables(spark, docs):
     for result in (exact_duplicates.exact_duplicates(none), near_duplicates.near_duplicates(none),
                    packing.pack_documents(none), repeated_passages.repeated_passages(none)):
         assert result.count() == 0
+
+
+def test_words_are_encoded_as_the_tokenizer_encodes_whole_texts():
+    from tokenizers import Tokenizer
+
+    encoder, plain = word_encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    pick = random.Random(5)
+    texts = ["".join(pick.choice("ab éß'sª½12.,!?-|<_ \n\x1c中İ") for _ in range(pick.randint(0, 40))) for _ in range(3000)]
+    texts += ["Don't STOP!!", "x" * 70_000, "<|endoftext|>", " ", *TEXTS, "one two"]
+    want = [x.ids for x in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [x.tolist() for x in encoder.encode(texts)] == want == [x.tolist() for x in encoder.encode(texts)]
+
+
+def test_long_texts_without_spaces_need_little_memory():
+    import subprocess
+    import sys
+
+    code = ("import resource\nfrom quayside.llm.tokens import tokenizer_file, word_encoder\n"
+            "texts = (f'{i:05d}' + 'abcdefghij' * 5000 for i in range(400))\n"
+            "assert sum(map(len, word_encoder(tokenizer_file()).encode(texts))) > 400 * 10_000\n"
+            "print(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024)")
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 500
