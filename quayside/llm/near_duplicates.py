@@ -35,6 +35,8 @@ _UNIT = 2.0 ** -64
 _SMALL_GROUP = 50
 #: Texts on each side of a block of comparisons, and shingles looked at together there.
 _BLOCK, _COLUMNS = 400, 4096
+#: Ids of documents in groups up to which they are sent to every executor (about 100 MB).
+_SENT = 3_000_000
 #: Shingles whose darts are thrown together.
 _TOGETHER = 100_000
 
@@ -190,7 +192,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two texts are linked when the similarity of their shingles is at least ``least``; the class
     is named by its smallest id. With the given bands, texts at 0.8 share one with a probability
     of 0.999. Texts with the same words are one class whatever their number. Texts
-    without words, nulls too, are classes of their own, as are rows without id.
+    without words, nulls too, are classes of their own, as are rows without id. Rows that
+    share an id are taken for one document, so different texts under one id join their classes.
     """
     spark = docs.sparkSession
     key = docs.schema[id_col].dataType.simpleString()
@@ -220,7 +223,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min_by("id", F.xxhash64("id", F.col("band") % 4)).alias("varied"),
         F.max_by("id", F.struct("central", "id")).alias("central"))
     shared = staged(sized.drop("central").join(groups, ["band", "key"]), "groups")
-    near = staged(text.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near-texts")
+    met = staged(shared.select("id").distinct(), "group-members")
+    # Texts are filtered where they are read, unless too many are wanted.
+    near = text.join(F.broadcast(met) if met.count() <= _SENT else met, "id", "left_semi")
+    if not signed.join(met, "id", "left_semi").groupBy("id").count().where("count > 1").isEmpty():
+        near = near.dropDuplicates(["id"])
+    near = staged(near, "near-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -247,8 +255,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     strays = open_.where("part != main").select("band", "key", F.col("id").alias("a"), F.col("part").alias("_part"))
     rest = (strays.join(open_.select("band", "key", F.col("id").alias("b"), "part"), ["band", "key"])
             .where("part != _part").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    met = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = linked(rest.join(met, ["a", "b"], "left_anti"))
+    compared = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = linked(rest.join(compared, ["a", "b"], "left_anti"))
 
     def compare_blocks(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if strays.empty or members.empty:
