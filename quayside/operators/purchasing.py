@@ -168,3 +168,33 @@ def parts_to_buy(repair_order: DataFrame, work_order: DataFrame, product: DataFr
         have.cast(WIDE_QTY).alias("on_hand"), due.cast(WIDE_QTY).alias("incoming"),
         F.round(buy, 4).cast(WIDE_QTY).alias("to_buy"),
         F.round(buy * F.col("standard_price").cast("decimal(13,4)"), 2).cast("decimal(28,2)").alias("cost"))
+
+
+def purchase_receiving(purchase_order: DataFrame, purchase_line: DataFrame, product: DataFrame, stock_move: DataFrame,
+                       operation_type: DataFrame, open_quantity: DataFrame) -> DataFrame:
+    """Per confirmed order and operation type: the receipt its goods come with and the moves that it still needs.
+
+    An open receipt is used again; with several, nothing is made. Goods go to the order's own
+    location if it has one. ``open_quantity`` has a row for each line that is not fully moved.
+    """
+    pair = ["order_id", "operation_type_id"]
+    lines = _goods_lines(purchase_order, purchase_line, product)
+    pending = stock_move.where(F.col("state").isin(*PENDING) & F.col("picking_id").isNotNull()
+                               & ~F.col("dest_usage").eqNullSafe(F.lit("supplier"))).select(F.col("id").alias("move_id"), "picking_id")
+    receipts = (lines.select(*pair, F.explode("move_ids").alias("move_id")).join(pending, "move_id")
+                .select(*pair, "picking_id").distinct().groupBy(*pair)
+                .agg(F.count(F.lit(1)).alias("open"), F.min("picking_id").alias("picking_id")))
+    wanted = (lines.join(open_quantity.select("purchase_line_id", F.lit(1).alias("lacks")), "purchase_line_id", "left")
+              .groupBy(*pair).agg(F.count("lacks").cast("int").alias("lacking"),
+                                  F.min("drop_ship_location_id").alias("own_location")))
+    types = operation_type.select(F.col("id").alias("operation_type_id"), F.col("dest_location_id").alias("type_location"))
+    several = F.coalesce(F.col("open") > 1, F.lit(False))
+    # An operation type can be missing, so the pair is compared with nulls as equal.
+    same = F.lit(True)
+    for name in pair:
+        same = same & wanted[name].eqNullSafe(receipts[name])
+    return (wanted.join(receipts, same, "left").select(wanted["*"], "open", "picking_id").join(types, "operation_type_id", "left")
+            .select(*pair, F.when(~several, F.col("picking_id")).alias("picking_id"),
+                    F.coalesce("own_location", "type_location").alias("dest_location_id"),
+                    F.when(several, 0).otherwise(F.col("lacking")).alias("new_moves"),
+                    F.when(several, "several open receipts").alias("reason")))

@@ -80,14 +80,14 @@ def publish_order_estimation(spark: SparkSession, base: str, out_dir: str) -> Da
     of the orders that changed.
     """
     from pyspark.sql import functions as F
-    from quayside.plans.publish import (highest_id, next_run_key, not_published, publish, read_published,
-                                        with_new_ids)
+    from quayside.plans.publish import (highest_id, latest_published, next_run_key, not_published, publish,
+                                        read_published, with_new_ids)
     ro, dmg, tl, tariff, rc, e = _t(spark, base, "repair_order", "damage", "tariff_line", "tariff",
                                     "repair_code", "estimate")
     out = est.order_estimation(ro, dmg, tl, tariff, rc)
     lines = with_new_ids(not_published(out["lines"], out_dir, "estimate", ["damage_id"]), ["damage_id"],
                          highest_id(e.select("id"), out_dir, "estimate"))
-    totals, before = out["summary"], read_published(spark, out_dir, "order_totals")
+    totals, before = out["summary"], latest_published(spark, out_dir, "order_totals", ["order_id"])
     if before is not None:
         totals = totals.subtract(before.select(*totals.columns))
     key = next_run_key(spark, out_dir, "order_estimation")

@@ -4,7 +4,8 @@ A run writes each of its tables to ``<out>/<table>/run=<key>`` and then writes a
 commit record to ``<out>/_commits/run=<key>``. Readers see only committed runs,
 so tables written by one run appear together or not at all. The key is derived
 from the run's parameters, so rerunning after a stop rewrites the same
-uncommitted folders, and rerunning after a commit adds nothing.
+uncommitted folders, and rerunning after a commit adds nothing. Commits are numbered, so
+that ``latest_published`` can tell which of several rows about one record is the newest.
 
 Jobs that run again and again publish by record: ``next_run_key`` names each run anew,
 ``not_published`` leaves out records that earlier runs wrote, and ``with_new_ids`` numbers
@@ -30,7 +31,7 @@ def run_key(*parts: object) -> str:
 
 def committed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(os.path.join(out_dir, "_commits"))
+        return spark.read.schema("table string, rows bigint, number int, run string").parquet(os.path.join(out_dir, "_commits"))
     except AnalysisException:
         return None
 
@@ -48,6 +49,8 @@ def publish(spark: SparkSession, out_dir: str, key: str, tables: dict[str, DataF
     """
     if is_committed(spark, out_dir, key):
         return False
+    commits = committed_runs(spark, out_dir)
+    number = 0 if commits is None else (commits.agg(F.max("number")).first()[0] or 0) + 1
     counts = {}
     for name, df in tables.items():
         path = os.path.join(out_dir, name, f"run={key}")
@@ -57,7 +60,7 @@ def publish(spark: SparkSession, out_dir: str, key: str, tables: dict[str, DataF
         writer.parquet(path)
         # With its schema given, a partitioned table without rows, and so without files, reads as empty.
         counts[name] = spark.read.schema(df.schema).parquet(path).count()
-    record = spark.createDataFrame([(name, n) for name, n in counts.items()], "table string, rows bigint")
+    record = spark.createDataFrame([(name, n, number) for name, n in counts.items()], "table string, rows bigint, number int")
     record.write.mode("overwrite").parquet(os.path.join(out_dir, "_commits", f"run={key}"))
     return True
 
@@ -74,8 +77,22 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame |
         rows = spark.read.option("mergeSchema", True).parquet(os.path.join(out_dir, name))
     except AnalysisException:
         return None
-    done = commits.select("run").distinct()
-    return rows.join(F.broadcast(done), "run", "left_semi")
+    return rows.join(commits.select("run").distinct(), "run", "left_semi")
+
+
+def latest_published(spark: SparkSession, out_dir: str, name: str, on: list[str], step: str | None = None) -> DataFrame | None:
+    """The newest committed row of table ``name`` for each value of ``on``.
+
+    ``step`` names a column that orders the rows of one run.
+    """
+    rows = read_published(spark, out_dir, name)
+    if rows is None:
+        return None
+    numbers = committed_runs(spark, out_dir).select("run", "number").distinct()
+    order = F.struct("number", *([step] if step in rows.columns else []))
+    rest = [c for c in rows.columns if c not in (*on, "run")]
+    return (rows.join(numbers, "run").groupBy(*on).agg(F.max_by(F.struct("run", *rest), order).alias("_newest"))
+            .select(*on, "_newest.*"))
 
 
 def next_run_key(spark: SparkSession, out_dir: str, job: str) -> str:

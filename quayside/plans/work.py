@@ -83,15 +83,15 @@ def depot_operation_types(spark: SparkSession, base: str) -> DataFrame:
     return wk.depot_operation_types(read_table(spark, base, "repair_order"), read_table(spark, base, "operation_type"))
 
 
-def _items_to_finish(spark: SparkSession, base: str) -> DataFrame:
-    return wk.items_to_finish(*[read_table(spark, base, t) for t in (
-        "repair_order", "work_order", "product", "stock_move")])
+def _items_to_finish(spark: SparkSession, base: str, repair_order: DataFrame, work_order: DataFrame) -> DataFrame:
+    return wk.items_to_finish(repair_order, work_order, *[read_table(spark, base, t) for t in ("product", "stock_move")])
 
 
 def finish_all_items(spark: SparkSession, base: str) -> DataFrame:
     """What finishing all repair items does to each order in progress, or why it cannot."""
-    return wk.finish_all_items(_items_to_finish(spark, base), *[read_table(spark, base, t) for t in (
-        "repair_order", "work_order", "operation_type")])
+    orders, work_orders = read_table(spark, base, "repair_order"), read_table(spark, base, "work_order")
+    return wk.finish_all_items(_items_to_finish(spark, base, orders, work_orders), orders, work_orders,
+                               read_table(spark, base, "operation_type"))
 
 
 def repair_hours_model(spark: SparkSession, base: str) -> DataFrame:
@@ -134,14 +134,21 @@ def publish_finished_items(spark: SparkSession, base: str, out_dir: str, finishe
     """Finish all items of orders in progress at ``finished_at`` and write what changes.
 
     That is the work orders, issue and return moves of those that get their parts moved, the issue
-    moves completed, the orders' new states and the parts spent. Orders finished before are left out.
+    moves completed, the orders' new states and the parts spent. Work orders finished before are
+    left out; those that an order has got since are finished now.
     """
     from pyspark.sql import functions as F
-    from quayside.plans.publish import next_run_key, not_published, publish, read_published
+    from quayside.plans.billing import current_orders
+    from quayside.plans.publish import latest_published, next_run_key, publish, read_published
     now = F.lit(finished_at).cast("timestamp_ntz")
     work_order, product = read_table(spark, base, "work_order"), read_table(spark, base, "product")
-    outcome = not_published(finish_all_items(spark, base).where("reason is null"), out_dir, "finished_order", ["order_id"])
-    items = _items_to_finish(spark, base).join(outcome, "order_id", "left_semi")
+    before = latest_published(spark, out_dir, "finished_work_order", ["work_order_id"])
+    if before is not None:
+        work_order = work_order.join(before.select(F.col("work_order_id").alias("id")), "id", "left_anti")
+    orders = current_orders(spark, base, out_dir)
+    items = _items_to_finish(spark, base, orders, work_order)
+    outcome = wk.finish_all_items(items, orders, work_order, read_table(spark, base, "operation_type")).where("reason is null")
+    items = items.join(outcome, "order_id", "left_semi")
     moving = items.where("moves").select(F.col("work_order_id").alias("id"))
     done = work_order.withColumn("state", F.lit("done"))
     moved = done.join(moving, "id", "left_semi")
@@ -158,6 +165,7 @@ def publish_finished_items(spark: SparkSession, base: str, out_dir: str, finishe
         "completed_move": pending.join(items.select("work_order_id"), "work_order_id", "left_semi")
         .select(F.col("id").alias("move_id"), "work_order_id", F.lit("done").alias("state")).distinct(),
         "parts_spent": wk.parts_spend(finished, product, read_table(spark, base, "repair_order")),
+        "order_update": outcome.select("order_id", F.col("new_state").alias("state")),
         "finished_order": outcome.select("order_id", F.col("new_state").alias("state"), "qc_staff_id", F.when(
             F.col("new_state") == "to_review", now).alias("completion_date"))})
     return read_published(spark, out_dir, "finished_order").where(F.col("run") == key)

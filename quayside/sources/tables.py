@@ -25,6 +25,7 @@ TABLES = {
     "operation_type": "id",
     "purchase_order": "id",
     "purchase_line": "id",
+    "office_record": "id",
 }
 
 

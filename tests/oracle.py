@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("repair_code", "partner", "product", "tariff", "tariff_line", "tariff_sheet",
           "repair_order", "damage", "estimate", "work_order", "stock_move", "call_log", "operation_type",
-          "purchase_order", "purchase_line")
+          "purchase_order", "purchase_line", "office_record")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
