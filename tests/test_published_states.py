@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -193,3 +194,12 @@ def test_done_all_starts_and_finishes_work_orders(spark):
     found = {r.work_order_id: (r.state, r.start_time is not None, r.end_time is not None)
              for r in lifecycle.work_order_status_tracking(calls, works).collect()}
     assert found == {11: ("done", True, True), 12: ("done", True, True)}
+
+
+def test_products_without_a_category_count_in_the_totals(spark):
+    moves = table(spark, "stock_move", [dict(id=i, product_id=i, quantity=Decimal(5), state="done", warehouse_id=1, src_usage="supplier",
+                                             dest_usage="internal", date=dt.datetime(2024, 12, 20)) for i in (1, 2)])
+    goods = table(spark, "product", [dict(id=1, type="product", category=None, standard_price=Decimal(2)),
+                                     dict(id=2, type="product", category="All", standard_price=Decimal(2))])
+    found = inventory.inv.ageing_report(moves, goods, dt.date(2025, 1, 1), 30).where("warehouse_id = 1").collect()
+    assert {(r.category, int(r.quantity)) for r in found} == {(None, 10), ("All", 5)}
