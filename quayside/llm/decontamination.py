@@ -25,6 +25,8 @@ _TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}]+"
 _SLOTS = ("<number>", "<unit>", "<name>")
 #: Plain words that a template needs, so that runs of placeholders do not match each other.
 _PLAIN = 2
+#: Share of an item's windows that must have them, or the item is only found word for word.
+_TELLING = 0.5
 #: Windows up to which the benchmark is sent to every executor (about 100 MB).
 _SENT = 1_000_000
 #: The form without placeholders, by its place among the three.
@@ -95,8 +97,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     form that has most; ``reworded`` tells that placeholders were filled with other values.
     Case is ignored, but a name that the benchmark does not know is only seen as one where it
     has a capital letter among small ones. Items and documents without words, nulls too, match
-    nothing. An item of fewer than ``words`` words is one window of its own length. Repeated
-    rows count once.
+    nothing. An item of fewer than ``words`` words is one window of its own length; a single
+    word is no evidence in a longer text, so such an item is only found as a whole document.
+    An item that mostly consists of names and numbers is found word for word, but not reworded.
+    Repeated rows count once.
     """
     names = known_names(benchmark, item_text_col)
     length = F.least(F.size(_tokens(F.col(item_text_col))), F.lit(words))
@@ -107,18 +111,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
             template_windows(F.col(text), run, names, slots)).alias("w"))
         every = found.select(name, F.col("w.at").alias(f"{name}_at"), F.col("w.forms")[_WORDS].alias(f"{name}_words"),
                              *(["w.slots"] if slots else []), F.posexplode("w.forms").alias("form", "hash"))
-        return every.where(F.col("slots")[F.col("form")] <= F.greatest(
-            F.lit(run - _PLAIN), F.lit(0))).drop("slots") if slots else every
+        return every.withColumn("plain", F.col("slots")[F.col("form")] <= max(run - _PLAIN, 0)).drop("slots") if slots else every
 
     # A window that an item repeats counts where it comes first: every copy has it there too.
     items = (reduce(DataFrame.unionByName, [
         windows(benchmark.where(length == n), item_col, item_text_col, "item", n, True) for n in lengths])
-        .groupBy("item", "form", "hash").agg(F.min("item_at").alias("item_at"),
+        .groupBy("item", "form", "hash").agg(F.min("item_at").alias("item_at"), F.first("plain").alias("plain"),
                                              F.min_by("item_words", "item_at").alias("item_words")))
-    items = staged(items.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("item", "form"))), "benchmark")
+    each_form = Window.partitionBy("item", "form")
+    items = (items.withColumn("size", F.count_if("plain").over(each_form))
+             .withColumn("telling", F.col("size") >= _TELLING * F.count(F.lit(1)).over(each_form)))
+    items = staged(items.where(F.col("plain") & F.col("telling")).drop("plain", "telling"), "benchmark")
     if items.count() <= _SENT:
         items = F.broadcast(items)
-    found = reduce(DataFrame.unionByName, [windows(docs, id_col, text_col, "doc", n) for n in lengths])
+    one_word = F.size(_tokens(F.col(text_col))) == 1
+    found = reduce(DataFrame.unionByName, [
+        windows(docs.where(one_word) if n == 1 else docs, id_col, text_col, "doc", n) for n in lengths])
     # Copies with a few words more or less have their windows at nearby offsets. Stretches of
     # offsets overlap, so that one of them holds all of a copy; null stands for the whole document.
     near = F.floor((F.col("doc_at") - F.col("item_at")) / F.ceil(F.col("size") / 2))

@@ -6,7 +6,6 @@ judged by its longest character n-grams that are known, from four characters dow
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,13 +13,15 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.sampling import training_sample
 from quayside.llm.staging import staged
 
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = r"\p{L}+"
+_WORD = regex.compile(_LETTERS)
 _LONGEST = 4
 _MEMORY = 500_000
 
@@ -88,30 +89,35 @@ class LanguageModel:
 
 
 def _relative_logs(counts: DataFrame, unit: str, most: int, smooth: float) -> tuple[list[str], dict]:
-    """Of the ``most`` commonest units, the log frequency in each language, less the mean."""
+    """Log frequency in each language, less the mean, of the ``most`` commonest units of any language."""
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    common = (counts.groupBy(unit).agg(F.sum("n").alias("all"), F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("by")).where("all >= 3").orderBy(F.desc("all"), unit).limit(most))
-    size = np.log([totals[x] + smooth for x in languages])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), unit))
+    common = (counts.withColumn("place", place).groupBy(unit)
+              .agg(F.sum("n").alias("all"), F.min("place").alias("place"),
+                   F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+              .where((F.col("all") >= 3) & (F.col("place") <= most)))
+    # What was never seen is equally rare in all languages, however little of a language was read.
+    unseen = smooth / max(totals.values(), default=1)
     out = {}
     for row in common.collect():
-        logs = np.log([row["by"].get(x, 0) + smooth for x in languages]) - size
+        logs = np.log([row["by"].get(x, 0) / totals[x] + unseen for x in languages])
         out[row[unit]] = logs - logs.mean()
     return languages, out
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    sample: int = 10_000, most_words: int = 30_000, most_grams: int = 60_000) -> LanguageModel:
-    """Fit a model on about ``sample`` labelled rows, whatever the size of the table.
+                    sample: int = 3000, most_words: int = 8000, most_grams: int = 16_000) -> LanguageModel:
+    """Fit a model on about ``sample`` labelled rows of each language, whatever the size of the table.
 
     Rows without text or language are left out. The model keeps the commonest ``most_words``
-    words and ``most_grams`` n-grams, so it can be sent to every worker.
+    words and ``most_grams`` n-grams of each language, so that rare languages are known as
+    well as common ones and the model can be sent to every worker.
     """
     rows = (labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
             .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
-    words = staged(training_sample(rows, sample, "text")
-                   .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    words = staged(training_sample(rows, sample, "text", "lang")
+                   .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), F.lit(0))).alias("word"))
                    .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
     # Letters are read from an array: finding each n-gram in the word itself takes ever longer in long words.
     letters = F.array(F.split(F.concat(F.lit("^"), "word", F.lit("$")), ""))

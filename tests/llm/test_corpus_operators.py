@@ -198,6 +198,30 @@ def test_short_items_are_found_within_longer_texts(spark):
     assert _leaks(spark, texts, ["who wrote the iliad", "The Iliad"]) == {(0, 0): False, (0, 1): False, (2, 1): False}
 
 
+def test_names_and_single_words_are_no_leaks(spark):
+    item = "Tom Smith, Anna Jones and Paul White met 2019, 2020, 2021 and 2022"
+    texts = ["Yesterday John and Kate Miller met 3 friends at the quiet lake", f"{BASE} {item} {BASE}", "The", "in the end"]
+    assert _leaks(spark, texts, [item, "the"]) == {(1, 0): False, (2, 1): False}
+
+
+def test_leaks_agree_with_comparing_all_windows(spark):
+    pick = random.Random(8)
+    items = [_words(20 + i, 18) for i in range(6)]
+    texts = []
+    for i in range(60):
+        words = pick.choice(items).split()
+        for at in pick.sample(range(18), pick.choice([0, 0, 1, 2, 5])):
+            words[at] = "qqq"
+        texts.append(f"{_words(100 + i, 40)} {' '.join(words[pick.choice([0, 0, 3, 6]):])} {_words(300 + i, 40)}")
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+            if len(runs(item) & runs(text)) >= 0.8 * len(runs(item))}
+    assert set(_leaks(spark, texts, items)) == want and 0 < len(want) < len(texts)
+
+
 def test_insults_are_learned_with_their_endings(spark):
     pick = random.Random(3)
     rows = [(i, f"{_words(i, 30)} {_words(i + 999, 1)} {'grobl' + pick.choice(['en', 'ik', 'os']) if i % 5 == 0 else ''} "
@@ -211,7 +235,14 @@ def test_insults_are_learned_with_their_endings(spark):
 def test_unseen_words_back_off_to_their_letters(spark):
     rows = [(t, lang) for lang, t in (("x", "balo balora baloti balo"), ("y", "kirem kiremus kirenu kirem")) for _ in range(9)]
     model = language.learn_languages(spark.createDataFrame([*rows, (None, "x"), ("z", None)], "text string, lang string"))
-    assert [model.predict(t)[0] for t in ("balonimo", "kiremado", "12 !", None, "")] == ["x", "y", "und", "und", "und"]
+    assert [model.predict(t)[0] for t in ("balonimo", "kiremado", "12 !", "½ ²", None, "")] == ["x", "y"] + ["und"] * 4
+
+
+def test_rare_languages_keep_their_words(spark):
+    rows = [(_words(i, 40), "common") for i in range(300)] + [("zyx wvu", "rare")] * 4
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample=100, most_words=5)
+    assert {"zyx", "wvu"} <= set(model.words)
+    assert [model.predict(t)[0] for t in ("zyx", _words(7, 40))] == ["rare", "common"]
 
 
 def test_letters_are_learned_from_all_of_a_long_word(spark):
