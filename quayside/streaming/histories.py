@@ -124,7 +124,7 @@ def work_order_status_stream(spark: SparkSession, source_dir: str, sink: str, wo
     """Track work orders from the call stream; returns the latest state of each, as the batch job gives it."""
     histories = order_histories(read_call_stream(spark, source_dir, pattern), work_order)
     with _keyed_state(spark):
-        run_available(histories, _replay_batch(spark, sink, work_order), os.path.join(sink, "_checkpoint"))
+        run_available(histories, _replay_batch(spark, sink, work_order), os.path.join(sink, "_checkpoint"), "update")
     states = spark.read.parquet(os.path.join(sink, "states"))
     latest = F.max_by(F.struct(*(c for c in states.columns if c not in ("work_order_id", "batch_id"))), "batch_id")
     return states.groupBy("work_order_id").agg(latest.alias("state")).select("work_order_id", "state.*")
