@@ -1,9 +1,10 @@
 """Nearest vectors by inner product, through a graph of neighbours built by NN-descent.
 
 Every vector keeps a list of its nearest ones. First lists come from cutting the space at
-random several times and comparing what falls into one cell. Then a vector's neighbours are
-introduced to each other, round after round, since neighbours of neighbours tend to be near. A
-query starts from the lists around it and greedily follows the most promising vectors.
+random several times and comparing what falls into one cell, and from the longest vectors, which
+are near to many by inner product. Then a vector's neighbours are introduced to each other, round
+after round, since neighbours of neighbours tend to be near. A query starts from its own list and
+greedily follows the most promising vectors.
 
 Lists hold short codes of the vectors; what a search returns is measured on the originals. All
 steps are joins and shuffles of rows of bounded size, so no task ever sees the whole graph.
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.staging import staged
 
-#: Vectors in a cell, times that the space is cut into cells, and neighbours taken from one cell.
+#: Vectors in a cell (and longest ones that all are compared with), times that the space is cut
+#: into cells, and neighbours taken from one cell.
 _CELL, _CUTS, _FROM_CELL = 4096, 8, 16
 #: Planes that order the vectors of one cut.
 _PLANES = 16
@@ -52,7 +54,7 @@ def _numbered(table: pa.Table, keys: np.ndarray) -> tuple[pa.Table, np.ndarray,
 
 def _codes(column: pa.ChunkedArray) -> np.ndarray:
     """One row of numbers per code."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
 
 
 def _flat(table: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,33 +97,54 @@ def _merged(lists: DataFrame, most: int) -> DataFrame:
     return ordered.mapInArrow(merge, f"node long, code binary, {_LISTS}")
 
 
-def _encoded(vectors: DataFrame, size: int, longest: float, scale: float) -> DataFrame:
-    """``node, code`` of every distinct vector.
-
-    A code has a byte per component and one more, which makes all vectors equally long, so
-    that the highest inner product of two codes belongs to the closest vectors.
-    """
+def _encoded(vectors: DataFrame, size: int, largest: float) -> DataFrame:
+    """``node, code`` of every distinct vector: its components as short floats, ``largest`` becoming 2 ** 15."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column("vector").flatten().to_numpy().reshape(-1, size)
-            rest = np.sqrt(np.maximum(longest - np.square(x).sum(axis=1, keepdims=True), 0))
-            code = np.rint(np.hstack([x, rest]) * (127 / scale)).astype(np.int8)
+            code = (batch.column("vector").flatten().to_numpy() / largest * 2 ** 15).astype(np.float16).reshape(-1, size)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(map(bytes, code), pa.binary())], ["node", "code"])
 
     return (vectors.groupBy("node").agg(F.first("vector").alias("vector"))
             .mapInArrow(encode, "node long, code binary"))
 
 
+def _directions(codes: np.ndarray) -> np.ndarray:
+    return codes / np.maximum(np.linalg.norm(codes, axis=1, keepdims=True), 1e-9)
+
+
+def _nearest(names: np.ndarray, codes: np.ndarray, other_names: np.ndarray, others: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Lists of the few best ``others`` for each of the named codes."""
+    most = min(_FROM_CELL + 1, len(other_names))  # a vector may be among the others itself
+    for low in range(0, len(names), 512):
+        name, scores = names[low:low + 512], codes[low:low + 512] @ others.T
+        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+        near, scores = other_names[best], np.take_along_axis(scores, best, 1)
+        other = near != name[:, None]
+        offsets = pa.array(np.append(0, np.cumsum(other.sum(axis=1))), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(name), pa.nulls(len(name), pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(near[other])),
+             pa.ListArray.from_arrays(offsets, pa.array(scores[other]))], ["node", "code", "near", "scores"])
+
+
 def _first_lists(nodes: DataFrame, count: int) -> DataFrame:
-    """``node, code, near, scores`` from the vectors that share a cell in one of the cuts."""
+    """``node, code, near, scores`` from the longest vectors and those that share a cell in one of the cuts."""
     # Names are hashes, so the first ones are a random sample; it has the same size for all inputs.
-    some = np.array([list(r["code"]) for r in nodes.orderBy("node").limit(2 * _PLANES * _CUTS).collect()], np.uint8)
-    some = np.resize(some.view(np.int8).astype(np.float32), (2, _CUTS * _PLANES, some.shape[1]))
-    planes, middle = some[0] - some[1], ((some[0] - some[1]) * (some[0] + some[1])).sum(axis=1) / 2
+    some = _codes(pa.chunked_array([[r["code"] for r in nodes.orderBy("node").limit(2 * _PLANES * _CUTS).collect()]], pa.binary()))
+    some = np.resize(_directions(some), (2, _CUTS * _PLANES, some.shape[1]))
+    planes = some[0] - some[1]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = np.linalg.norm(_codes(batch.column("code")), axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(length, pa.float32())], ["node", "code", "length"])
+
+    longest = (nodes.mapInArrow(measure, "node long, code binary, length float")
+               .orderBy(F.desc("length"), "node").limit(_CELL).toArrow())
+    long_names, long_codes = longest["node"].to_numpy(), _codes(longest["code"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (_codes(batch.column("code")) @ planes.T > middle).reshape(len(batch), _CUTS, _PLANES)
+            sides = (_directions(_codes(batch.column("code"))) @ planes.T > 0).reshape(len(batch), _CUTS, _PLANES)
             place = sides @ (1 << np.arange(_PLANES)[::-1])
             for i in range(_CUTS):
                 yield pa.RecordBatch.from_arrays([pa.array(place[:, i] + (i << _PLANES), pa.int64()), *batch.columns],
@@ -135,23 +158,18 @@ def _first_lists(nodes: DataFrame, count: int) -> DataFrame:
         cuts, names, codes = table["place"].to_numpy() >> _PLANES, table["node"].to_numpy(), _codes(table["code"])
         for number in np.unique(cuts):
             name, code = names[cuts == number], codes[cuts == number]
-            most = min(_FROM_CELL, len(name) - 1)
-            for low in range(0, len(name) if most else 0, 512):
-                scores = code[low:low + 512] @ code.T
-                scores[np.arange(len(scores)), np.arange(low, low + len(scores))] = -np.inf
-                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-                offsets = pa.array(np.arange(len(scores) + 1) * most, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[low:low + 512]), pa.nulls(len(scores), pa.binary()),
-                     pa.ListArray.from_arrays(offsets, pa.array(name[best].ravel())),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.take_along_axis(scores, best, 1).ravel()))],
-                    ["node", "code", "near", "scores"])
+            yield from _nearest(name, code, name, code)
+
+    def compare_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest(batch.column("node").to_numpy(), _codes(batch.column("code")), long_names, long_codes)
 
+    lists = f"node long, code binary, {_LISTS}"
     cells = count * _CUTS // _CELL + 1
     found = (nodes.mapInArrow(cut, "place long, node long, code binary")
-             .repartitionByRange(cells, "place", "node").mapInArrow(compare, f"node long, code binary, {_LISTS}"))
+             .repartitionByRange(cells, "place", "node").mapInArrow(compare, lists))
     alone = nodes.withColumns({"near": F.array().cast("array<long>"), "scores": F.array().cast("array<float>")})
-    return _merged(found.unionByName(alone), _LISTED)
+    return _merged(found.unionByName(nodes.mapInArrow(compare_longest, lists)).unionByName(alone), _LISTED)
 
 
 def _introduced(graph: DataFrame, turn: int) -> DataFrame:
@@ -208,7 +226,7 @@ def _followed(graph: DataFrame, starts: DataFrame, steps: int) -> DataFrame:
     """``query, near``: the best nodes that each start node finds by following the graph."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, group, begins in _groups(batches, "query"):
-            code = _codes(table["code"])[:, :-1]
+            code = _codes(table["code"])
             near = table["node"].to_numpy()
             # The query's own row comes first in its group.
             scores = np.einsum("ij,ij->i", code, code[begins][group])
@@ -251,31 +269,23 @@ def nearest_vectors(vectors: DataFrame, wanted: Column, id_col: str = "vec_id",
     rows = (rows.withColumn("length", F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
             .where("length > 0").withColumn("node", F.xxhash64("vector")))
     usual = (rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("length").alias("longest"), F.min("length").alias("shortest"),
-        F.max(F.array_max(F.transform("vector", F.abs)) / F.sqrt("length")).alias("largest"))
+        F.count(F.lit(1)).alias("n"), F.max(F.array_max(F.transform("vector", F.abs))).alias("largest"))
         .orderBy(F.desc("n"), "size").first())
     key = vectors.schema[id_col].dataType.simpleString()
     schema = f"query_id {key}, rank int, vec_id {key}, score double"
     if usual is None:
         return spark.createDataFrame([], schema)
     rows = staged(rows.where(F.size("vector") == usual["size"]), "vectors")
-    # A query's nearest ones lie around a vector of its direction that is as long as the longest.
-    longer = F.sqrt(F.lit(usual["longest"]) / F.col("length"))
-    start = F.when(longer < 1 + 1e-6, F.col("vector")).otherwise(F.transform("vector", lambda x: x * longer))
-    queries = rows.where("wanted").withColumn("start", start)
-    places = rows.select("node", "vector").unionByName(
-        queries.select(F.xxhash64("start").alias("node"), F.col("start").alias("vector")))
-    scale = max(usual["largest"] * usual["longest"] ** 0.5, (usual["longest"] - usual["shortest"]) ** 0.5)
-    graph = neighbour_graph(staged(_encoded(places, usual["size"], usual["longest"], scale), "codes"), rounds)
-    asked = queries.groupBy(F.col("node").alias("query")).agg(
-        F.first("vector").alias("asked"), F.xxhash64(F.first("start")).alias("start"))
-    found = _followed(graph, asked.select(F.col("start").alias("node")).distinct(), steps).withColumnRenamed("query", "start")
+    queries = rows.where("wanted")
+    graph = neighbour_graph(staged(_encoded(rows, usual["size"], usual["largest"]), "codes"), rounds)
+    asked = queries.groupBy(F.col("node").alias("query")).agg(F.first("vector").alias("asked"))
+    found = _followed(graph, asked.select(F.col("query").alias("node")), steps)
     # Of equal vectors no more than these can be among a query's nearest.
     copy = F.row_number().over(Window.partitionBy("node").orderBy("id"))
     copies = (rows.select("node", "id", "vector").dropDuplicates(["node", "id"])
               .withColumn("copy", copy).where(F.col("copy") <= top + 1))
     product = F.aggregate(F.zip_with("asked", "vector", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-    scored = (asked.join(found, "start").select("query", "asked", F.explode("near").alias("node")).join(copies, "node")
+    scored = (asked.join(found, "query").select("query", "asked", F.explode("near").alias("node")).join(copies, "node")
               .select("query", "id", product.alias("score")))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = (scored.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= top + 1)

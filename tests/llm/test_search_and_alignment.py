@@ -105,6 +105,19 @@ def test_nearest_vectors_are_mostly_those_of_brute_force(spark):
     assert hits / (20 * len(lists)) >= 0.9
 
 
+def test_nearest_vectors_of_very_unequal_length(spark):
+    pick = np.random.default_rng(11)
+    x = pick.normal(size=(5000, 16)) * np.exp(pick.normal(size=(5000, 1)))
+    x[7] *= 1000
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+    scores = x[::50] @ x.T
+    scores[np.arange(100), np.arange(0, 5000, 50)] = -np.inf
+    best = {(query * 50, near) for query, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for near in row}
+    assert len(found) == 2000
+    assert len(best & {(r.query_id, r.vec_id) for r in found}) / 2000 >= 0.9
+
+
 def test_few_vectors_find_all_others(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "vec_id long, embedding array<float>")
     found = vector_search.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
